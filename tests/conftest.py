@@ -17,7 +17,7 @@ def spark():
     b = SparkSession.builder.master("local[8]").appName("devicelake-tests")
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
-    b = b.config("spark.sql.shuffle.partitions", "8")
+    b = b.config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "8g")
     s = b.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
