@@ -548,6 +548,7 @@ def _live_reports(spark: SparkSession, tables_dir: str) -> live.LiveReports:
     run = new_run_dir(spark, "live-reports")
     base = tb.iot_rows(spark, tables_dir)
     reports = live.LiveReports(spark, f"{run}/store", base, f"{run}/reports")
+    reports.initialize()
     stream = read_stream(spark, tables_dir, "topic_records.parquet")
     q = live.start_iot_ingest(stream, f"{run}/store", f"{run}/checkpoint", available_now=True,
                               name=f"live_{run[-12:]}", after_write=reports.after_write)
