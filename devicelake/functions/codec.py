@@ -18,7 +18,7 @@ type of every field is known exactly (a quoted ``"12"`` is a STRING, ``12`` a BI
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicelake.functions.text import integer_value
@@ -40,6 +40,13 @@ REASONS = ("empty", "not_json", "no_device", "no_location", "bad_number")
 _CORRUPT = "_corrupt_record"
 
 
+def bind(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` computed once: a one-element ``transform`` binds it to a
+    lambda variable, so an expression that uses the parsed message many times parses
+    the text once per row."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _parse(text: Column, fields: list[str], options: dict) -> Column:
     schema = ", ".join(f"`{name}` VARIANT" for name in fields) + f", {_CORRUPT} STRING"
     return F.from_json(text, schema, options)
@@ -77,6 +84,21 @@ def _integer_or_quoted(v: Column, bits: int) -> Column:
     )
 
 
+def _json_integer(js: Column, bits: int) -> Column:
+    """Value of a field given as its JSON text: an integer literal or a quoted integer
+    within ``bits``; else null."""
+    target = "int" if bits == 32 else "bigint"
+    inner = F.regexp_extract(js, r'^"([+-]?[0-9]+)"$', 1)
+    return F.when(js.rlike(r"^-?[0-9]+$"), js.try_cast(target)).when(
+        js.rlike(r'^"[+-]?[0-9]+"$'), inner.try_cast(target)
+    )
+
+
+def _present(js: Column) -> Column:
+    """The field is there and not JSON null."""
+    return js.isNotNull() & (js != "null")
+
+
 def decode_lenient(text: Column) -> Column:
     """Decode a flat message by the main ingest's rules.
 
@@ -84,32 +106,49 @@ def decode_lenient(text: Column) -> Column:
     ``reason`` is null for an accepted message, else the first rejection reason that
     applies (see :data:`REASONS`). For accepted messages a missing ``temperature`` or
     ``time`` is 0 and a missing coordinate is null.
-    """
-    j = _parse(text, ["deviceId", "temperature", "location", "time"], LENIENT_JSON)
-    dev, temp, loc, tm = j["deviceId"], j["temperature"], j["location"], j["time"]
-    lat, lon = _sub(loc, "$.latitude"), _sub(loc, "$.longitude")
-
-    temp_v = _integer_or_quoted(temp, 32)
-    lat_v = _integer_or_quoted(lat, 64)
-    lon_v = _integer_or_quoted(lon, 64)
-    time_v = _integer_or_quoted(tm, 64)
 
-    def bad(raw: Column, value: Column) -> Column:
-        return ~_is_absent(raw) & value.isNull()
+    Each field's JSON text is taken once from the parsed VARIANT and classified with
+    patterns: ``"..."`` is a string, ``{...}`` an object, digits an integer literal.
+    """
+    parsed = _parse(text, ["deviceId", "temperature", "location", "time"], LENIENT_JSON)
+    return bind(parsed, lambda j: bind(
+        F.struct(
+            _is_object(j).alias("obj"),
+            j["deviceId"].alias("dev"),
+            F.to_json(j["deviceId"]).alias("dev_js"),
+            F.to_json(j["temperature"]).alias("temp_js"),
+            F.to_json(j["location"]).alias("loc_js"),
+            F.to_json(_sub(j["location"], "$.latitude")).alias("lat_js"),
+            F.to_json(_sub(j["location"], "$.longitude")).alias("lon_js"),
+            F.to_json(j["time"]).alias("time_js"),
+        ),
+        lambda p: _lenient_fields(text, p),
+    ))
+
+
+def _lenient_fields(text: Column, p: Column) -> Column:
+    temp_v = _json_integer(p["temp_js"], 32)
+    lat_v = _json_integer(p["lat_js"], 64)
+    lon_v = _json_integer(p["lon_js"], 64)
+    time_v = _json_integer(p["time_js"], 64)
+
+    def bad(js: Column, value: Column) -> Column:
+        return _present(js) & value.isNull()
 
     reason = (
         F.when(text.isNull() | (text == ""), F.lit("empty"))
-        .when(~_is_object(j), F.lit("not_json"))
-        .when(F.coalesce(_vtype(dev) != "STRING", F.lit(True)), F.lit("no_device"))
-        .when(~F.coalesce(_vtype(loc).startswith("OBJECT"), F.lit(False)), F.lit("no_location"))
+        .when(~p["obj"], F.lit("not_json"))
+        .when(~F.coalesce(p["dev_js"].startswith('"'), F.lit(False)), F.lit("no_device"))
+        .when(~F.coalesce(p["loc_js"].startswith("{"), F.lit(False)), F.lit("no_location"))
         .when(
-            bad(temp, temp_v) | bad(lat, lat_v) | bad(lon, lon_v) | bad(tm, time_v),
+            bad(p["temp_js"], temp_v) | bad(p["lat_js"], lat_v) | bad(p["lon_js"], lon_v)
+            | bad(p["time_js"], time_v),
             F.lit("bad_number"),
         )
     )
     return F.struct(
         reason.alias("reason"),
-        F.try_variant_get(dev, "$", "string").alias("deviceId"),
+        F.try_variant_get(p["dev"], "$", "string").alias("deviceId"),
         F.coalesce(temp_v, F.lit(0)).alias("temperature"),
         lat_v.alias("latitude"),
         lon_v.alias("longitude"),
@@ -125,7 +164,11 @@ def decode_typed(text: Column) -> Column:
     otherwise each field keeps its value only when it has the declared JSON type
     (a string id, integer literals in range) and is null otherwise.
     """
-    j = _parse(text, ["deviceId", "temperature", "location", "time"], TYPED_JSON)
+    parsed = _parse(text, ["deviceId", "temperature", "location", "time"], TYPED_JSON)
+    return bind(parsed, _typed_fields)
+
+
+def _typed_fields(j: Column) -> Column:
     ok = _is_object(j)
     loc = j["location"]
     loc_ok = ok & F.coalesce(_vtype(loc).startswith("OBJECT"), F.lit(False))
@@ -153,10 +196,22 @@ def decode_envelope(text: Column) -> Column:
     holding a string ``deviceId`` and a ``location`` object, and ``temperature`` and
     ``time`` integers, quoted integers or absent (then 0).
     """
-    j = _parse(text, ["data"], LENIENT_JSON)
+    parsed = _parse(text, ["data"], LENIENT_JSON)
+    return bind(parsed, lambda j: bind(
+        F.struct(
+            j.alias("j"),
+            _sub(j["data"], "$.deviceId").alias("dev"),
+            _sub(j["data"], "$.temperature").alias("temp"),
+            _sub(j["data"], "$.location").alias("loc"),
+            _sub(j["data"], "$.time").alias("tm"),
+        ),
+        lambda p: _envelope_fields(text, p),
+    ))
+
+
+def _envelope_fields(text: Column, p: Column) -> Column:
+    j, dev, temp, loc, tm = p["j"], p["dev"], p["temp"], p["loc"], p["tm"]
     data = j["data"]
-    dev, temp = _sub(data, "$.deviceId"), _sub(data, "$.temperature")
-    loc, tm = _sub(data, "$.location"), _sub(data, "$.time")
     temp_v = _integer_or_quoted(temp, 32)
     time_v = _integer_or_quoted(tm, 64)
     reason = (
@@ -203,3 +258,28 @@ def encode_reading(
             time.alias("time"),
         )
     )
+
+
+def with_lenient(df: DataFrame, text: str, out: str = "m") -> DataFrame:
+    """``df`` plus column ``out``: :func:`decode_lenient` of column ``text``.
+
+    Built in three projections so the text is parsed once per row and the per-field
+    classification stays in generated code: the parse, a one-row ``inline`` that
+    exposes each field's JSON text (filters on the result are not pushed below it, so
+    the parse is never repeated in a filter), and the final struct.
+    """
+    cols = df.columns
+    j = F.col("_j")
+    parsed = df.select("*", _parse(F.col(text), ["deviceId", "temperature", "location", "time"],
+                                   LENIENT_JSON).alias("_j"))
+    fields = parsed.select(*cols, F.inline(F.array(F.struct(
+        _is_object(j).alias("_obj"), j["deviceId"].alias("_dev"),
+        F.to_json(j["deviceId"]).alias("_dev_js"), F.to_json(j["temperature"]).alias("_temp_js"),
+        F.to_json(j["location"]).alias("_loc_js"),
+        F.to_json(_sub(j["location"], "$.latitude")).alias("_lat_js"),
+        F.to_json(_sub(j["location"], "$.longitude")).alias("_lon_js"),
+        F.to_json(j["time"]).alias("_time_js"),
+    ))))
+    p = F.struct(*[F.col(f"_{c}").alias(c) for c in
+                   ("obj", "dev", "dev_js", "temp_js", "loc_js", "lat_js", "lon_js", "time_js")])
+    return fields.select(*cols, _lenient_fields(F.col(text), p).alias(out))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devicelake.functions.codec import decode_envelope, decode_lenient, decode_typed
+from devicelake.functions.codec import decode_envelope, decode_typed, with_lenient
 from devicelake.functions.entity import envelope_stored_columns, stored_columns
 from devicelake.functions.text import utf8_text
 from devicelake.sources.tables import STORED_COLUMNS
@@ -30,10 +30,8 @@ _SOURCE = "_write_source"
 def decoded_messages(records: DataFrame) -> DataFrame:
     """Topic records with the message text and the main ingest's decode result ``m``."""
     text = utf8_text(F.col("value"))
-    return records.select(
-        "key", "topic", "partition", "offset", "timestamp",
-        text.alias("rawValue"),
-    ).select("*", decode_lenient(F.col("rawValue")).alias("m"))
+    return with_lenient(records.select("key", "topic", "partition", "offset", "timestamp", text.alias("rawValue")),
+                        "rawValue", "m")
 
 
 def accepted_writes(records: DataFrame) -> DataFrame:

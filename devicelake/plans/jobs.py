@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicelake.functions.codec import decode_lenient, encode_reading
+from devicelake.functions.codec import encode_reading, with_lenient
 from devicelake.functions.entity import coordinate_cell, number_cell, row_key
 from devicelake.functions.text import (
     cell_int,
@@ -345,7 +345,7 @@ def rebuild_entity_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild every entity cell from the kept raw message; rows whose raw text is
     missing or rejected keep their cells. Written to a new location."""
     rows = _rows(spark, tables_dir)
-    m = rows.select("*", decode_lenient(F.col("rawValue")).alias("_m"))
+    m = with_lenient(rows, "rawValue", "_m")
     ok = F.col("rawValue").isNotNull() & F.col("_m.reason").isNull()
     rebuilt = m.select(
         "rowkey", "rawValue",
@@ -370,7 +370,7 @@ def iot_rows_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _rows(spark, tables_dir)
     tail = F.substring_index(F.col("rowkey"), "_", -1)
     s = F.when(F.col("rowkey").contains("_") & tail.rlike(UNPADDED_INTEGER), tail.try_cast("bigint"))
-    m = rows.select("*", s.alias("_s"), decode_lenient(F.col("rawValue")).alias("_m"))
+    m = with_lenient(rows.select("*", s.alias("_s")), "rawValue", "_m")
     key_ok = F.coalesce(F.col("rowkey") == row_key(F.col("deviceId"), F.col("_s")), F.lit(False))
     time_ok = F.coalesce(F.col("time") == utc_text(F.col("_s")), F.lit(False))
     raw_ok = F.coalesce(

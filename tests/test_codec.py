@@ -142,3 +142,15 @@ def test_cells(spark):
     got = df.select(cell_int(F.col("t")).alias("t"), counted_second(F.col("k")).alias("s")).collect()
     assert [r["t"] for r in got] == [brute.cell_int(t) for t in texts]
     assert [r["s"] for r in got] == [brute.counted_second(k) for k in keys]
+
+
+def test_staged_decode_equals_column_decode(spark):
+    from devicelake.functions.codec import with_lenient
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(CASES)], "i int, t string")
+    a = {r["i"]: r["d"] for r in df.select("i", decode_lenient(F.col("t")).alias("d")).collect()}
+    b = {r["i"]: r["d"] for r in with_lenient(df, "t", "d").select("i", "d").collect()}
+    assert a == b
+    accepted = with_lenient(df, "t", "d").filter(F.col("d.reason").isNull())
+    plan = accepted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
