@@ -27,8 +27,22 @@ MULTI_TOPIC_ORDER = ["timestamp", "topic", "partition", "offset"]
 _SOURCE = "_write_source"
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Rebalance records across the cluster's cores before CPU-heavy decoding when the
+    scan yields fewer partitions than cores (one large file with one row group, or a
+    small micro-batch). Inputs already split wider are left alone, so at scale this adds
+    no shuffle."""
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def decoded_messages(records: DataFrame) -> DataFrame:
     """Topic records with the message text and the main ingest's decode result ``m``."""
+    records = spread(records)
     text = utf8_text(F.col("value"))
     return with_lenient(records.select("key", "topic", "partition", "offset", "timestamp", text.alias("rawValue")),
                         "rawValue", "m")
@@ -44,6 +58,7 @@ def accepted_writes(records: DataFrame) -> DataFrame:
 
 def envelope_writes(records: DataFrame) -> DataFrame:
     """Stored rows built from every accepted wrapped-format message."""
+    records = spread(records)
     text = utf8_text(F.col("value"))
     msgs = records.select("topic", "partition", "offset", "timestamp", text.alias("rawValue")).select(
         "*", decode_envelope(F.col("rawValue")).alias("m")
@@ -55,6 +70,7 @@ def envelope_writes(records: DataFrame) -> DataFrame:
 
 def typed_messages(records: DataFrame) -> DataFrame:
     """Topic records decoded against the typed reading schema (nothing rejected)."""
+    records = spread(records)
     text = utf8_text(F.col("value"))
     return records.select("topic", "partition", "offset", "timestamp", text.alias("rawValue")).select(
         "topic", "partition", "offset", "timestamp", "rawValue",

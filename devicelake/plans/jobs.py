@@ -156,10 +156,12 @@ def publish_readings_to_topic(spark: SparkSession, tables_dir: str, topic: str =
 # Device state and mapped sink
 
 
-def _valid_catalog(spark: SparkSession, tables_dir: str) -> str | None:
-    """The newest valid catalog text (catalogs are a small fixed table)."""
+def _valid_catalog(spark: SparkSession, tables_dir: str, key: str = "deviceId") -> str | None:
+    """The newest valid catalog keyed by ``key`` (catalogs are a small fixed table)."""
     checked = cat.validate_column_mappings(tb.column_mappings(spark, tables_dir)).filter("valid")
-    best = checked.join(tb.column_mappings(spark, tables_dir), ["mapping_id", "name"]).orderBy(
+    best = checked.join(tb.column_mappings(spark, tables_dir), ["mapping_id", "name"]).filter(
+        F.get_json_object("catalog", "$.rowkey") == key
+    ).orderBy(
         F.col("created_at").desc(), F.col("mapping_id").desc()
     ).select("catalog").first()
     return None if best is None else best["catalog"]
