@@ -266,3 +266,37 @@ def counted_second(rowkey):
 def nearest_rank(sorted_values, q):
     n = len(sorted_values)
     return sorted_values[max(1, math.ceil(q * n)) - 1]
+
+
+def envelope_row(text):
+    """Stored row of a wrapped-format message, or None when rejected."""
+    if not text:
+        return None
+    try:
+        v = parse(text)
+    except (ParseError, IndexError, ValueError):
+        return None
+    if v[0] != "obj":
+        return None
+    data = _get(v, "data")
+    if data is None or data[0] != "obj":
+        return None
+    dev, loc = _get(data, "deviceId"), _get(data, "location")
+    if dev is None or dev[0] != "str" or loc is None or loc[0] != "obj":
+        return None
+    ok_t, t = _num(_get(data, "temperature"), 32)
+    ok_s, s = _num(_get(data, "time"), 64)
+    if not (ok_t and ok_s):
+        return None
+    t, s = 0 if t is None else t, 0 if s is None else s
+
+    def coord(x):
+        if x is None or x[0] == "null":
+            return "null"
+        if x[0] == "str":
+            return x[1]
+        return str(x[1])
+
+    return {"rowkey": f"{dev[1]}_{s}", "rawValue": text, "deviceId": dev[1], "temperature": str(t),
+            "latitude": coord(_get(loc, "latitude")), "longitude": coord(_get(loc, "longitude")),
+            "time": utc_text(s)}
