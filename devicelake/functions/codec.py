@@ -268,6 +268,9 @@ def with_lenient(df: DataFrame, text: str, out: str = "m") -> DataFrame:
     exposes each field's JSON text (filters on the result are not pushed below it, so
     the parse is never repeated in a filter), and the final struct.
     """
+    from devicelake.session import prepare
+
+    prepare(df.sparkSession)
     cols = df.columns
     j = F.col("_j")
     parsed = df.select("*", _parse(F.col(text), ["deviceId", "temperature", "location", "time"],

@@ -14,7 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from devicelake.functions.text import SECONDS_PER_DAY, cell_int, counted_second, utc_day, utc_hour
+from devicelake.functions.text import (
+    SECONDS_PER_DAY,
+    cell_int,
+    counted_second,
+    rowkey_second,
+    utc_day,
+    utc_hour,
+    utc_text,
+)
 from devicelake.operators.joins import join_bounded
 
 
@@ -215,6 +223,19 @@ def stratified_sample(rows: DataFrame, fraction: float = 0.01, seed: int = 42) -
     return rows.filter(u < fraction)
 
 
+def store_day_health(rows: DataFrame) -> DataFrame:
+    """Per day partition of the store (first ten characters of the time text): stored
+    rows, distinct device ids, and rows whose time text is not the UTC text of their
+    key's second (written on a host in another zone, or damaged)."""
+    sec = rowkey_second(F.col("rowkey"))
+    time_ok = F.coalesce(F.col("time") == utc_text(sec), F.lit(False))
+    return rows.groupBy(F.substring("time", 1, 10).alias("day")).agg(
+        F.count(F.lit(1)).alias("data_points"),
+        F.count_distinct("deviceId").alias("devices"),
+        F.count(F.when(~time_ok, 1)).alias("mismatched_time"),
+    )
+
+
 def purge_cutoff(rows: DataFrame, keep_days: int) -> int | None:
     """Epoch second of the retention cutoff: the UTC start of the newest reading's day
     minus ``keep_days`` days (None for an empty table). One aggregate row is fetched."""
@@ -315,3 +336,13 @@ ZSCORE_ANOMALIES_SQL = _READINGS_SQL + """, v AS (
 )
 SELECT v.deviceId, v.second, v.temp AS temperature, (v.temp - s.mu) / s.sd AS zscore
 FROM v JOIN s USING (deviceId) WHERE s.sd > 0 AND abs(v.temp - s.mu) > 3 * s.sd"""
+
+STORE_DAY_HEALTH_SQL = """WITH k AS (
+  SELECT *, CASE WHEN regexp_full_match(regexp_extract(rowkey, '_([^_]*)$', 1), '[+-]?[0-9]+')
+                 THEN TRY_CAST(regexp_extract(rowkey, '_([^_]*)$', 1) AS BIGINT) END AS s
+  FROM iot_rows
+)
+SELECT substr(time, 1, 10) AS day, count(*) AS data_points, count(DISTINCT deviceId) AS devices,
+       count(*) FILTER (WHERE NOT coalesce(time = CASE WHEN s BETWEEN -62135596800 AND 253402300799
+            THEN strftime(make_timestamp(s * 1000000), '%Y-%m-%dT%H:%M:%S.000') END, false)) AS mismatched_time
+FROM k GROUP BY substr(time, 1, 10)"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from devicelake.functions.codec import decode_envelope, decode_typed, with_lenient
 from devicelake.functions.entity import envelope_stored_columns, stored_columns
 from devicelake.functions.text import utf8_text
+from devicelake.session import prepare
 from devicelake.sources.tables import STORED_COLUMNS
 
 RECORD_ORDER = ["timestamp", "partition", "offset"]
@@ -58,6 +59,7 @@ def accepted_writes(records: DataFrame) -> DataFrame:
 
 def envelope_writes(records: DataFrame) -> DataFrame:
     """Stored rows built from every accepted wrapped-format message."""
+    prepare(records.sparkSession)
     records = spread(records)
     text = utf8_text(F.col("value"))
     msgs = records.select("topic", "partition", "offset", "timestamp", text.alias("rawValue")).select(
@@ -70,6 +72,7 @@ def envelope_writes(records: DataFrame) -> DataFrame:
 
 def typed_messages(records: DataFrame) -> DataFrame:
     """Topic records decoded against the typed reading schema (nothing rejected)."""
+    prepare(records.sparkSession)
     records = spread(records)
     text = utf8_text(F.col("value"))
     return records.select("topic", "partition", "offset", "timestamp", text.alias("rawValue")).select(

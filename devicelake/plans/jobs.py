@@ -295,6 +295,11 @@ def devices_silent_on_day(spark: SparkSession, tables_dir: str, day: str = "2026
     return store_reports.devices_silent_on_day(_rows(spark, tables_dir), day)
 
 
+def store_day_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored day: rows, devices, and rows whose time text disagrees with the key."""
+    return store_reports.store_day_health(_rows(spark, tables_dir))
+
+
 def top_hot_days_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_reports.top_hot_days_per_device(_rows(spark, tables_dir))
 

@@ -94,7 +94,12 @@ def ship_package(spark: SparkSession) -> None:
 
     root = os.path.dirname(os.path.abspath(devicelake.__file__))
     target = new_run_dir(spark, "pyfiles")
+    if "://" in target and not target.startswith("file:"):
+        # A distributed file system: the package is expected on the executors.
+        _SHIPPED.add(id(sc))
+        return
     local = target[len("file:"):] if target.startswith("file:") else target
+    local = local.replace("///", "/", 1) if local.startswith("///") else local
     os.makedirs(local, exist_ok=True)
     archive = f"{local}/devicelake.zip"
     with zipfile.ZipFile(archive, "w") as z:

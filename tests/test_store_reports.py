@@ -23,6 +23,7 @@ CASES = [
     ("exact_median_per_device", sr.EXACT_MEDIAN_PER_DEVICE_SQL),
     ("signal_coverage_per_device_day", sr.SIGNAL_COVERAGE_PER_DEVICE_DAY_SQL),
     ("zscore_anomalies", sr.ZSCORE_ANOMALIES_SQL),
+    ("store_day_health", sr.STORE_DAY_HEALTH_SQL),
 ]
 
 
