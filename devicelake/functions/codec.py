@@ -31,8 +31,6 @@ LENIENT_JSON = {
 }
 # Parser options of the typed decoder: single-quoted strings only.
 TYPED_JSON = {"allowSingleQuotes": "true"}
-# Standard JSON syntax.
-STANDARD_JSON = {"allowSingleQuotes": "false"}
 
 # Rejection reasons of the main ingest, in the order they are tested.
 REASONS = ("empty", "not_json", "no_device", "no_location", "bad_number")
