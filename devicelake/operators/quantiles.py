@@ -34,7 +34,8 @@ def exact_quantiles(
     Returns one row per group with ``n`` and one column ``q<i>`` per quantile (in the
     order given), plus ``max``. ``value`` must be a non-null numeric column.
     """
-    data = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
+    # Several passes read the values; materialise the narrow projection once.
+    data = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).checkpoint()
     stats = data.groupBy("_g").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
