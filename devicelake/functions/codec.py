@@ -11,9 +11,10 @@ Three decoders cover the message formats the topics carry:
 * :func:`decode_envelope` — the documented wrapped format ``{"data": {...}}`` whose
   coordinates are decimal degrees.
 
-Each decoder parses the text once with ``from_json`` into VARIANT fields, so the JSON
-type of every field is known exactly (a quoted ``"12"`` is a STRING, ``12`` a BIGINT,
-``12.5`` a DECIMAL) without a Python UDF. A syntax error sets ``_corrupt_record``.
+Each decoder parses the text once with ``from_json`` into a VARIANT, so the JSON type
+of every field is known exactly (a quoted ``"12"`` is a STRING, ``12`` a BIGINT,
+``12.5`` a DECIMAL) without a Python UDF; text that is not exactly one JSON value
+parses to null.
 """
 
 from __future__ import annotations
@@ -35,9 +36,6 @@ TYPED_JSON = {"allowSingleQuotes": "true"}
 # Rejection reasons of the main ingest, in the order they are tested.
 REASONS = ("empty", "not_json", "no_device", "no_location", "bad_number")
 
-_CORRUPT = "_corrupt_record"
-
-
 def bind(value: Column, body) -> Column:
     """``body(v)`` with ``value`` computed once: a one-element ``transform`` binds it to a
     lambda variable, so an expression that uses the parsed message many times parses
@@ -45,13 +43,28 @@ def bind(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _parse(text: Column, fields: list[str], options: dict) -> Column:
-    schema = ", ".join(f"`{name}` VARIANT" for name in fields) + f", {_CORRUPT} STRING"
-    return F.from_json(text, schema, options)
+def _parse_wrapped(text: Column, options: dict) -> Column:
+    """The text parsed as the array ``[<text>\n,0]`` of VARIANTs.
+
+    Trailing content after the text's value (a second value, stray characters) breaks
+    the array or adds elements, while a trailing ``//`` comment ends at the newline.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("\n,0]")), "ARRAY<VARIANT>", options)
+
+
+def _single(wrapped: Column) -> Column:
+    """The text's single top-level JSON value; null when it is not exactly one value."""
+    single = (F.size(wrapped) == 2) & (F.to_json(F.get(wrapped, 1)) == "0")
+    return F.when(single, F.get(wrapped, 0))
+
+
+def _parse(text: Column, options: dict) -> Column:
+    """The text's single top-level JSON value as a VARIANT (null if not exactly one)."""
+    return bind(_parse_wrapped(text, options), _single)
 
 
-def _is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+def _is_object(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
 def _vtype(v: Column) -> Column:
@@ -108,20 +121,22 @@ def decode_lenient(text: Column) -> Column:
     Each field's JSON text is taken once from the parsed VARIANT and classified with
     patterns: ``"..."`` is a string, ``{...}`` an object, digits an integer literal.
     """
-    parsed = _parse(text, ["deviceId", "temperature", "location", "time"], LENIENT_JSON)
-    return bind(parsed, lambda j: bind(
-        F.struct(
-            _is_object(j).alias("obj"),
-            j["deviceId"].alias("dev"),
-            F.to_json(j["deviceId"]).alias("dev_js"),
-            F.to_json(j["temperature"]).alias("temp_js"),
-            F.to_json(j["location"]).alias("loc_js"),
-            F.to_json(_sub(j["location"], "$.latitude")).alias("lat_js"),
-            F.to_json(_sub(j["location"], "$.longitude")).alias("lon_js"),
-            F.to_json(j["time"]).alias("time_js"),
-        ),
-        lambda p: _lenient_fields(text, p),
-    ))
+    parsed = _parse(text, LENIENT_JSON)
+    return bind(parsed, lambda v: bind(_lenient_texts(v), lambda p: _lenient_fields(text, p)))
+
+
+def _lenient_texts(v: Column) -> Column:
+    """Whether the value is an object, the raw device id, and each field's JSON text."""
+    return F.struct(
+        _is_object(v).alias("obj"),
+        _sub(v, "$.deviceId").alias("dev"),
+        F.to_json(_sub(v, "$.deviceId")).alias("dev_js"),
+        F.to_json(_sub(v, "$.temperature")).alias("temp_js"),
+        F.to_json(_sub(v, "$.location")).alias("loc_js"),
+        F.to_json(_sub(v, "$.location.latitude")).alias("lat_js"),
+        F.to_json(_sub(v, "$.location.longitude")).alias("lon_js"),
+        F.to_json(_sub(v, "$.time")).alias("time_js"),
+    )
 
 
 def _lenient_fields(text: Column, p: Column) -> Column:
@@ -162,21 +177,21 @@ def decode_typed(text: Column) -> Column:
     otherwise each field keeps its value only when it has the declared JSON type
     (a string id, integer literals in range) and is null otherwise.
     """
-    parsed = _parse(text, ["deviceId", "temperature", "location", "time"], TYPED_JSON)
+    parsed = _parse(text, TYPED_JSON)
     return bind(parsed, _typed_fields)
 
 
-def _typed_fields(j: Column) -> Column:
-    ok = _is_object(j)
-    loc = j["location"]
-    loc_ok = ok & F.coalesce(_vtype(loc).startswith("OBJECT"), F.lit(False))
-    dev = j["deviceId"]
+def _typed_fields(v: Column) -> Column:
+    ok = _is_object(v)
+    loc = _sub(v, "$.location")
+    loc_ok = ok & _is_object(loc)
+    dev = _sub(v, "$.deviceId")
     return F.struct(
         F.when(ok & (_vtype(dev) == "STRING"), F.try_variant_get(dev, "$", "string")).alias("deviceId"),
-        F.when(ok, _integer_literal(j["temperature"], 32)).alias("temperature"),
+        F.when(ok, _integer_literal(_sub(v, "$.temperature"), 32)).alias("temperature"),
         F.when(loc_ok, _integer_literal(_sub(loc, "$.latitude"), 64)).alias("latitude"),
         F.when(loc_ok, _integer_literal(_sub(loc, "$.longitude"), 64)).alias("longitude"),
-        F.when(ok, _integer_literal(j["time"], 64)).alias("time"),
+        F.when(ok, _integer_literal(_sub(v, "$.time"), 64)).alias("time"),
     )
 
 
@@ -194,28 +209,28 @@ def decode_envelope(text: Column) -> Column:
     holding a string ``deviceId`` and a ``location`` object, and ``temperature`` and
     ``time`` integers, quoted integers or absent (then 0).
     """
-    parsed = _parse(text, ["data"], LENIENT_JSON)
-    return bind(parsed, lambda j: bind(
+    parsed = _parse(text, LENIENT_JSON)
+    return bind(parsed, lambda v: bind(
         F.struct(
-            j.alias("j"),
-            _sub(j["data"], "$.deviceId").alias("dev"),
-            _sub(j["data"], "$.temperature").alias("temp"),
-            _sub(j["data"], "$.location").alias("loc"),
-            _sub(j["data"], "$.time").alias("tm"),
+            _is_object(v).alias("obj"),
+            _sub(v, "$.data").alias("data"),
+            _sub(v, "$.data.deviceId").alias("dev"),
+            _sub(v, "$.data.temperature").alias("temp"),
+            _sub(v, "$.data.location").alias("loc"),
+            _sub(v, "$.data.time").alias("tm"),
         ),
         lambda p: _envelope_fields(text, p),
     ))
 
 
 def _envelope_fields(text: Column, p: Column) -> Column:
-    j, dev, temp, loc, tm = p["j"], p["dev"], p["temp"], p["loc"], p["tm"]
-    data = j["data"]
+    dev, temp, loc, tm, data = p["dev"], p["temp"], p["loc"], p["tm"], p["data"]
     temp_v = _integer_or_quoted(temp, 32)
     time_v = _integer_or_quoted(tm, 64)
     reason = (
         F.when(text.isNull() | (text == ""), F.lit("empty"))
-        .when(~_is_object(j), F.lit("not_json"))
-        .when(~F.coalesce(_vtype(data).startswith("OBJECT"), F.lit(False)), F.lit("no_data"))
+        .when(~p["obj"], F.lit("not_json"))
+        .when(~_is_object(data), F.lit("no_data"))
         .when(F.coalesce(_vtype(dev) != "STRING", F.lit(True)), F.lit("no_device"))
         .when(~F.coalesce(_vtype(loc).startswith("OBJECT"), F.lit(False)), F.lit("no_location"))
         .when(
@@ -261,7 +276,7 @@ def encode_reading(
 def with_lenient(df: DataFrame, text: str, out: str = "m") -> DataFrame:
     """``df`` plus column ``out``: :func:`decode_lenient` of column ``text``.
 
-    Built in three projections so the text is parsed once per row and the per-field
+    Built in stacked projections so the text is parsed once per row and the per-field
     classification stays in generated code: the parse, a one-row ``inline`` that
     exposes each field's JSON text (filters on the result are not pushed below it, so
     the parse is never repeated in a filter), and the final struct.
@@ -270,17 +285,10 @@ def with_lenient(df: DataFrame, text: str, out: str = "m") -> DataFrame:
 
     prepare(df.sparkSession)
     cols = df.columns
-    j = F.col("_j")
-    parsed = df.select("*", _parse(F.col(text), ["deviceId", "temperature", "location", "time"],
-                                   LENIENT_JSON).alias("_j"))
-    fields = parsed.select(*cols, F.inline(F.array(F.struct(
-        _is_object(j).alias("_obj"), j["deviceId"].alias("_dev"),
-        F.to_json(j["deviceId"]).alias("_dev_js"), F.to_json(j["temperature"]).alias("_temp_js"),
-        F.to_json(j["location"]).alias("_loc_js"),
-        F.to_json(_sub(j["location"], "$.latitude")).alias("_lat_js"),
-        F.to_json(_sub(j["location"], "$.longitude")).alias("_lon_js"),
-        F.to_json(j["time"]).alias("_time_js"),
-    ))))
-    p = F.struct(*[F.col(f"_{c}").alias(c) for c in
-                   ("obj", "dev", "dev_js", "temp_js", "loc_js", "lat_js", "lon_js", "time_js")])
+    names = ("obj", "dev", "dev_js", "temp_js", "loc_js", "lat_js", "lon_js", "time_js")
+    wrapped = df.select("*", _parse_wrapped(F.col(text), LENIENT_JSON).alias("_a"))
+    parsed = wrapped.select(*cols, _single(F.col("_a")).alias("_v"))
+    texts = _lenient_texts(F.col("_v"))
+    fields = parsed.select(*cols, F.inline(F.array(F.struct(*[texts[n].alias(f"_{n}") for n in names]))))
+    p = F.struct(*[F.col(f"_{n}").alias(n) for n in names])
     return fields.select(*cols, _lenient_fields(F.col(text), p).alias(out))

@@ -142,8 +142,12 @@ class _Parser:
 
 
 def parse(text, lenient=True):
+    """The single JSON value of the text; anything after it but space and comments fails."""
     p = _Parser(text, lenient, lenient, True)
     v = p.value()
+    p.ws()
+    if p.i != len(text):
+        raise ParseError("trailing content")
     return v
 
 
@@ -204,7 +208,11 @@ def typed(text):
     if not text:
         return none
     try:
-        v = _Parser(text, False, False, True).value()
+        p = _Parser(text, False, False, True)
+        v = p.value()
+        p.ws()
+        if p.i != len(text):
+            raise ParseError("trailing content")
     except (ParseError, IndexError, ValueError):
         return none
     if v[0] != "obj":

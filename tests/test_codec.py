@@ -40,6 +40,15 @@ CASES = [
     '[1,2,3]',
     '{"deviceId":"d\\u00e9\\"q","temperature":true,"location":{"latitude":1,"longitude":2},"time":5}',
     '{"deviceId":"d","temperature":1e2,"location":{"latitude":1,"longitude":2},"time":5}',
+    VALID + " junk",
+    VALID + ' {"x":1}',
+    VALID + ", 7",
+    VALID + "]",
+    VALID + " // trailing note\n",
+    "  " + VALID + "\n\t",
+    "/* leading note */ " + VALID,
+    '"just a string"',
+    "12",
 ]
 
 
