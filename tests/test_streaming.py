@@ -78,3 +78,14 @@ def test_live_reports_equal_final_batch(spark, sf001):
            .agg(F.max("t")).collect()}
     got = {tuple(x) for x in jobs.stream_hourly_max_per_device(spark, sf001).collect()}
     assert got == exp
+
+
+def test_fail_mode_stops_before_writing(spark, sf001):
+    import pytest as _pytest
+
+    work = tempfile.mkdtemp(prefix="devicelake-fail-")
+    batch = spark.read.schema(tb.TOPIC_RECORD).parquet(f"{sf001}/topic_records.parquet")
+    with _pytest.raises(ValueError):
+        live.iot_batch_writer(os.path.join(work, "store"), on_error="fail")(batch, 0)
+    assert not os.path.exists(os.path.join(work, "store", "writes"))
+    shutil.rmtree(work)
