@@ -256,7 +256,7 @@ def purge_old_rows(rows: DataFrame, keep_days: int) -> DataFrame:
 
 # SQL over a table or view named iot_rows stating the same results (DuckDB dialect).
 # ``r`` adds the typed temperature and the counted second as defined above.
-_READINGS_SQL = """WITH r AS (
+STORED_READINGS_SQL = """WITH r AS (
   SELECT *,
     CASE WHEN regexp_full_match(trim(temperature), '[+-]?[0-9]+')
          THEN TRY_CAST(trim(temperature) AS INTEGER) END AS temp,
@@ -268,46 +268,46 @@ _READINGS_SQL = """WITH r AS (
 )
 """
 
-MAX_TEMPERATURE_PER_DEVICE_SQL = _READINGS_SQL + """
+MAX_TEMPERATURE_PER_DEVICE_SQL = STORED_READINGS_SQL + """
 SELECT deviceId, max(temp) AS max_temperature FROM r GROUP BY deviceId"""
 
 COUNT_PER_DEVICE_SQL = """
 SELECT deviceId, count(*) AS data_points FROM iot_rows GROUP BY deviceId"""
 
-DAILY_MAX_PER_DEVICE_SQL = _READINGS_SQL + """
+DAILY_MAX_PER_DEVICE_SQL = STORED_READINGS_SQL + """
 SELECT deviceId, substr(time, 1, 10) AS given_day, max(temp) AS max_temperature
 FROM r GROUP BY deviceId, substr(time, 1, 10)"""
 
-MAX_ON_DAY_PER_DEVICE_SQL = _READINGS_SQL + """
+MAX_ON_DAY_PER_DEVICE_SQL = STORED_READINGS_SQL + """
 SELECT deviceId, max(temp) AS max_temperature FROM r
 WHERE starts_with(time, '2026-01-08') GROUP BY deviceId"""
 
-DEVICE_SUMMARY_SQL = _READINGS_SQL + """
+DEVICE_SUMMARY_SQL = STORED_READINGS_SQL + """
 SELECT deviceId, count(*) AS data_points, min(temp) AS min_temperature, max(temp) AS max_temperature,
        avg(temp) AS avg_temperature, min(second) AS first_second, max(second) AS last_second
 FROM r WHERE second IS NOT NULL GROUP BY deviceId"""
 
-HOURLY_TEMPERATURE_STATS_SQL = _READINGS_SQL + """
+HOURLY_TEMPERATURE_STATS_SQL = STORED_READINGS_SQL + """
 SELECT deviceId, make_timestamp(CAST(floor(second / 3600) * 3600 AS BIGINT) * 1000000) AS hour,
        count(*) AS readings, min(temp) AS min_temperature, max(temp) AS max_temperature,
        avg(temp) AS avg_temperature
 FROM r WHERE second IS NOT NULL GROUP BY 1, 2"""
 
-TEMPERATURE_ROLLUP_SQL = _READINGS_SQL + """
+TEMPERATURE_ROLLUP_SQL = STORED_READINGS_SQL + """
 SELECT CAST(CASE grouping(deviceId, day) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
        deviceId, day, count(*) AS data_points, max(temp) AS max_temperature
 FROM rd WHERE second IS NOT NULL GROUP BY ROLLUP (deviceId, day)"""
 
-READINGS_PER_DAY_SQL = _READINGS_SQL + """
+READINGS_PER_DAY_SQL = STORED_READINGS_SQL + """
 SELECT day, count(*) AS data_points, count(DISTINCT deviceId) AS devices
 FROM rd WHERE second IS NOT NULL GROUP BY day"""
 
-DEVICES_SILENT_ON_DAY_SQL = _READINGS_SQL + """
+DEVICES_SILENT_ON_DAY_SQL = STORED_READINGS_SQL + """
 SELECT deviceId, max(CASE WHEN second < 1767830400 THEN second END) AS last_before
 FROM r WHERE second IS NOT NULL AND deviceId IS NOT NULL GROUP BY deviceId
 HAVING count(CASE WHEN second >= 1767830400 AND second < 1767916800 THEN 1 END) = 0"""
 
-TOP_HOT_DAYS_PER_DEVICE_SQL = _READINGS_SQL + """, daily AS (
+TOP_HOT_DAYS_PER_DEVICE_SQL = STORED_READINGS_SQL + """, daily AS (
   SELECT deviceId, day, max(temp) AS max_temperature FROM rd
   WHERE second IS NOT NULL AND temp IS NOT NULL AND deviceId IS NOT NULL GROUP BY deviceId, day
 )
@@ -316,19 +316,19 @@ SELECT * FROM (
          CAST(rank() OVER (PARTITION BY deviceId ORDER BY max_temperature DESC) AS INTEGER) AS rank
   FROM daily) WHERE rank <= 3"""
 
-TEMPERATURE_HISTOGRAM_SQL = _READINGS_SQL + """
+TEMPERATURE_HISTOGRAM_SQL = STORED_READINGS_SQL + """
 SELECT deviceId, CAST(floor(temp / 10.0) * 10 AS INTEGER) AS bucket, count(*) AS readings
 FROM r WHERE temp IS NOT NULL GROUP BY 1, 2"""
 
-EXACT_MEDIAN_PER_DEVICE_SQL = _READINGS_SQL + """
+EXACT_MEDIAN_PER_DEVICE_SQL = STORED_READINGS_SQL + """
 SELECT deviceId, count(*) AS readings, CAST(median(temp) AS DOUBLE) AS median_temperature
 FROM r WHERE temp IS NOT NULL GROUP BY deviceId"""
 
-SIGNAL_COVERAGE_PER_DEVICE_DAY_SQL = _READINGS_SQL + """
+SIGNAL_COVERAGE_PER_DEVICE_DAY_SQL = STORED_READINGS_SQL + """
 SELECT deviceId, day, count(DISTINCT second) AS seconds_covered, count(DISTINCT second) / 86400.0 AS coverage
 FROM rd WHERE second IS NOT NULL AND deviceId IS NOT NULL GROUP BY deviceId, day"""
 
-ZSCORE_ANOMALIES_SQL = _READINGS_SQL + """, v AS (
+ZSCORE_ANOMALIES_SQL = STORED_READINGS_SQL + """, v AS (
   SELECT deviceId, second, temp FROM r
   WHERE second IS NOT NULL AND temp IS NOT NULL AND deviceId IS NOT NULL
 ), s AS (

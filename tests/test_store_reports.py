@@ -5,6 +5,7 @@ import math
 import duckdb
 import pytest
 
+from devicelake.operators import sequences as sq
 from devicelake.operators import store_reports as sr
 from devicelake.plans import jobs
 
@@ -24,6 +25,13 @@ CASES = [
     ("signal_coverage_per_device_day", sr.SIGNAL_COVERAGE_PER_DEVICE_DAY_SQL),
     ("zscore_anomalies", sr.ZSCORE_ANOMALIES_SQL),
     ("store_day_health", sr.STORE_DAY_HEALTH_SQL),
+    ("temperature_delta_per_reading", sq.TEMPERATURE_DELTA_PER_READING_SQL),
+    ("moving_average_per_device", sq.MOVING_AVERAGE_PER_DEVICE_SQL),
+    ("signal_gaps", sq.SIGNAL_GAPS_SQL),
+    ("activity_sessions", sq.ACTIVITY_SESSIONS_SQL),
+    ("threshold_breach_episodes", sq.THRESHOLD_BREACH_EPISODES_SQL),
+    ("location_history_per_device", sq.LOCATION_HISTORY_PER_DEVICE_SQL),
+    ("device_state_end_of_day", sq.DEVICE_STATE_END_OF_DAY_SQL),
 ]
 
 
