@@ -346,3 +346,9 @@ SELECT substr(time, 1, 10) AS day, count(*) AS data_points, count(DISTINCT devic
        count(*) FILTER (WHERE NOT coalesce(time = CASE WHEN s BETWEEN -62135596800 AND 253402300799
             THEN strftime(make_timestamp(s * 1000000), '%Y-%m-%dT%H:%M:%S.000') END, false)) AS mismatched_time
 FROM k GROUP BY substr(time, 1, 10)"""
+
+PURGE_OLD_DAYS_SQL = STORED_READINGS_SQL + """, cut AS (
+  SELECT (CAST(floor(max(second) / 86400) AS BIGINT) - 14) * 86400 AS cutoff FROM r
+)
+SELECT rowkey, rawValue, deviceId, temperature, latitude, longitude, time
+FROM r, cut WHERE second IS NOT NULL AND second >= cutoff"""

@@ -5,6 +5,7 @@ import math
 import duckdb
 import pytest
 
+from devicelake.operators import offsets as of
 from devicelake.operators import sequences as sq
 from devicelake.operators import store_reports as sr
 from devicelake.plans import jobs
@@ -32,6 +33,10 @@ CASES = [
     ("threshold_breach_episodes", sq.THRESHOLD_BREACH_EPISODES_SQL),
     ("location_history_per_device", sq.LOCATION_HISTORY_PER_DEVICE_SQL),
     ("device_state_end_of_day", sq.DEVICE_STATE_END_OF_DAY_SQL),
+    ("topic_offset_gaps", of.TOPIC_OFFSET_GAPS_SQL),
+    ("consumer_lag", of.CONSUMER_LAG_SQL),
+    ("commit_history_check", of.COMMIT_HISTORY_CHECK_SQL),
+    ("purge_old_days", sr.PURGE_OLD_DAYS_SQL),
 ]
 
 
@@ -54,7 +59,8 @@ def test_against_sql(spark, data, name, sql):
     folder = f"{conftest.data_root()}/{data}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    con.execute(f"CREATE VIEW iot_rows AS SELECT * FROM read_parquet('{folder}/iot_rows.parquet')")
+    for table in ("iot_rows", "topic_records", "envelope_records", "offset_commits"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     exp_df = con.execute(sql)
     exp_cols = [d[0] for d in exp_df.description]
     exp = _rows(exp_df.fetchall())
