@@ -5,7 +5,7 @@ smallest value is found by narrowing: each round counts the group's values in eq
 bins of the current interval (a partial aggregate), keeps the bin that holds rank k,
 and repeats until that bin holds few rows or a single distinct value; the remaining
 rows are then ranked directly. Only the per-target intervals (groups x quantiles rows)
-come back to the driver each round.
+come back to Spark's driver each round.
 """
 
 from __future__ import annotations

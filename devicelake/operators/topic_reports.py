@@ -149,7 +149,7 @@ def heavy_hitter_devices(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Devices sending at least ``share`` of all accepted messages, with their counts.
 
     Counts per device come from a partial aggregation, which is exact and costs one row
-    per device and task; only the total is brought to the driver.
+    per device and task; only the total is brought to Spark's driver.
     """
     counts = messages_per_device(records)
     total = counts.agg(F.sum("messages")).first()[0] or 0
