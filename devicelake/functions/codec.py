@@ -200,6 +200,25 @@ def _json_value_text(v: Column) -> Column:
     return F.when(_is_absent(v), F.lit("null")).otherwise(F.try_variant_get(v, "$", "string"))
 
 
+# A JSON number literal.
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _coordinate_text(text: Column, v: Column, name: str) -> Column:
+    """A coordinate's text: string contents, or a number exactly as written.
+
+    A parsed number keeps only its value, so the literal is taken from the message
+    text; it is used only when it reads as the same number as the parsed value,
+    otherwise the value's own text is kept.
+    """
+    written = F.regexp_extract(text, rf"""["']?{name}["']?\s*:\s*({_NUMBER})""", 1)
+    is_number = F.coalesce(
+        _vtype(v).startswith("DECIMAL") | _vtype(v).isin("BIGINT", "DOUBLE", "FLOAT"), F.lit(False)
+    )
+    same = (written != "") & (written.try_cast("double") == F.try_variant_get(v, "$", "double"))
+    return F.when(is_number & same, written).otherwise(_json_value_text(v))
+
+
 def decode_envelope(text: Column) -> Column:
     """Decode the documented wrapped format ``{"data": {...}}``.
 
@@ -242,8 +261,8 @@ def _envelope_fields(text: Column, p: Column) -> Column:
         reason.alias("reason"),
         F.try_variant_get(dev, "$", "string").alias("deviceId"),
         F.coalesce(temp_v, F.lit(0)).alias("temperature"),
-        _json_value_text(_sub(loc, "$.latitude")).alias("latitude"),
-        _json_value_text(_sub(loc, "$.longitude")).alias("longitude"),
+        _coordinate_text(text, _sub(loc, "$.latitude"), "latitude").alias("latitude"),
+        _coordinate_text(text, _sub(loc, "$.longitude"), "longitude").alias("longitude"),
         F.coalesce(time_v, F.lit(0).cast("bigint")).alias("time"),
     )
 

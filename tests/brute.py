@@ -60,7 +60,7 @@ class _Parser:
         if self.i < len(self.s) and (self.s[self.i].isalnum() or self.s[self.i] == "."):
             raise ParseError("number")
         txt = m.group(0)
-        return ("int", int(txt)) if m.group(2) is None and m.group(3) is None else ("num", txt)
+        return ("int", int(txt), txt) if m.group(2) is None and m.group(3) is None else ("num", txt, txt)
 
     def string(self):
         q = self.s[self.i]
@@ -303,6 +303,8 @@ def envelope_row(text):
             return "null"
         if x[0] == "str":
             return x[1]
+        if x[0] in ("int", "num"):
+            return x[2]
         return str(x[1])
 
     return {"rowkey": f"{dev[1]}_{s}", "rawValue": text, "deviceId": dev[1], "temperature": str(t),

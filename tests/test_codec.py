@@ -99,14 +99,23 @@ def test_envelope(spark):
         '{"data":{"deviceId":"d","temperature":7,"time":5}}',
         '{"data":{"temperature":7,"location":{},"time":5}}',
         '{"data":{"deviceId":"d","temperature":7.5,"location":{},"time":5}}',
+        '{"data":{"deviceId":"d","location":{"latitude":47.33162500000010,"longitude":-8.5e1},"time":5}}',
+        '{"data":{"deviceId":"d","location":{"latitude":-0,"longitude":"x"},"time":5},"latitude":3}',
     ]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r["d"] for r in df.select(decode_envelope(F.col("t")).alias("d")).collect()]
     assert got[0]["reason"] is None and got[0]["latitude"] == "52.14691120000001" and got[0]["time"] == 1509793231
     assert got[1]["reason"] is None and got[1]["latitude"] == "null" and got[1]["longitude"] == "-8.5"
     assert got[1]["temperature"] == 7
-    assert [g["reason"] for g in got[2:]] == ["no_data", "no_data", "not_json", "no_location", "no_device",
-                                               "bad_number"]
+    assert [g["reason"] for g in got[2:8]] == ["no_data", "no_data", "not_json", "no_location", "no_device",
+                                                "bad_number"]
+    assert (got[8]["latitude"], got[8]["longitude"]) == ("47.33162500000010", "-8.5e1")
+    assert (got[9]["latitude"], got[9]["longitude"]) == ("-0", "x")
+    for text, g in zip(texts, got):
+        row = brute.envelope_row(text)
+        assert (row is None) == (g["reason"] is not None)
+        if row is not None:
+            assert (row["latitude"], row["longitude"]) == (g["latitude"], g["longitude"])
 
 
 def test_encode_round_trip(spark):
