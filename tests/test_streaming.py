@@ -89,3 +89,36 @@ def test_fail_mode_stops_before_writing(spark, sf001):
         live.iot_batch_writer(os.path.join(work, "store"), on_error="fail")(batch, 0)
     assert not os.path.exists(os.path.join(work, "store", "writes"))
     shutil.rmtree(work)
+
+
+def test_any_split_into_batches_gives_same_rows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    records = spark.read.schema(tb.TOPIC_RECORD).parquet(f"{sf001}/topic_records.parquet")
+    expected = _rows(jobs.last_write_per_key(spark, sf001))
+    for seed, parts in ((1, 3), (2, 7)):
+        store = tempfile.mkdtemp(prefix="devicelake-split-")
+        split = records.withColumn("_part", (F.xxhash64("offset", F.lit(seed)) % parts + parts) % parts)
+        for b in range(parts):
+            live.iot_batch_writer(store)(split.filter(F.col("_part") == b).drop("_part"), b)
+        assert _rows(st.current_rows(spark, store, None)) == expected
+        shutil.rmtree(store)
+
+
+def test_topic_read_order_does_not_matter(spark, sf001):
+    from devicelake.operators.upsert import envelope_writes
+
+    flat = spark.read.schema(tb.TOPIC_RECORD).parquet(f"{sf001}/topic_records.parquet")
+    wrapped = spark.read.schema(tb.TOPIC_RECORD).parquet(f"{sf001}/envelope_records.parquet")
+    base = tb.iot_rows(spark, sf001)
+    results = []
+    for order in ((flat, wrapped), (wrapped, flat)):
+        store = tempfile.mkdtemp(prefix="devicelake-order-")
+        for i, recs in enumerate(order):
+            if recs is flat:
+                live.iot_batch_writer(store)(recs, i)
+            else:
+                st.write_batch(envelope_writes(recs), store, 100 + i)
+        results.append(_rows(st.current_rows(spark, store, base)))
+        shutil.rmtree(store)
+    assert results[0] == results[1] == _rows(jobs.ingest_all_topics_to_iot(spark, sf001))
