@@ -49,6 +49,7 @@ def upserted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_iot_stream(spark: SparkSession, tables_dir: str, name: str, after=None) -> tuple[str, DataFrame]:
+    """Run the main ingest stream over the landed topic records until they are consumed."""
     run = new_run_dir(spark, name)
     stream = read_stream(spark, tables_dir, "topic_records.parquet")
     q = live.start_iot_ingest(stream, f"{run}/store", f"{run}/checkpoint", available_now=True,
@@ -226,6 +227,7 @@ def stale_device_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored rows of a table folder, with the decoder settings applied to the session."""
     prepare(spark)
     return tb.iot_rows(spark, tables_dir)
 
@@ -276,22 +278,27 @@ def daily_max_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One overview row per device: data points, temperature range and mean, first and last second."""
     return store_reports.device_summary(_rows(spark, tables_dir))
 
 
 def hourly_temperature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and minimum, maximum and mean temperature per device and UTC hour."""
     return store_reports.hourly_temperature_stats(_rows(spark, tables_dir))
 
 
 def temperature_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data points and maximum per device and day, per device, and overall, in one result."""
     return store_reports.temperature_rollup(_rows(spark, tables_dir))
 
 
 def readings_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table health per UTC day: stored rows and distinct devices."""
     return store_reports.readings_per_day(_rows(spark, tables_dir))
 
 
 def devices_silent_on_day(spark: SparkSession, tables_dir: str, day: str = "2026-01-08") -> DataFrame:
+    """Known devices with no reading on ``day``, with the last second heard before it."""
     return store_reports.devices_silent_on_day(_rows(spark, tables_dir), day)
 
 
@@ -301,31 +308,38 @@ def store_day_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_hot_days_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's three hottest UTC days by maximum temperature, ties kept."""
     return store_reports.top_hot_days_per_device(_rows(spark, tables_dir))
 
 
 def temperature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored temperatures per device in ten-degree buckets."""
     return store_reports.temperature_histogram(_rows(spark, tables_dir))
 
 
 def exact_median_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median stored temperature of each device."""
     return store_reports.exact_median_per_device(_rows(spark, tables_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 temperature per device for dashboards over a large store."""
     return store_reports.approx_temperature_quantiles(_rows(spark, tables_dir))
 
 
 def signal_coverage_per_device_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each UTC day's seconds with a stored reading, against one signal per second."""
     return store_reports.signal_coverage_per_device_day(_rows(spark, tables_dir))
 
 
 def zscore_anomalies(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
+    """Readings more than ``z`` standard deviations from their device's mean temperature."""
     return store_reports.zscore_anomalies(_rows(spark, tables_dir), z)
 
 
 def stratified_sample_per_device(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                                  seed: int = 42) -> DataFrame:
+    """A ``fraction`` sample of stored rows drawn at the same rate within every device."""
     return store_reports.stratified_sample(_rows(spark, tables_dir), fraction, seed)
 
 
@@ -399,40 +413,49 @@ def iot_rows_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def temperature_delta_per_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of temperature, and seconds elapsed, since each device's previous reading."""
     return sequences.temperature_delta_per_reading(_rows(spark, tables_dir))
 
 
 def moving_average_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each reading's temperature and the nine readings before it, per device."""
     return sequences.moving_average_per_device(_rows(spark, tables_dir))
 
 
 def threshold_breach_episodes(spark: SparkSession, tables_dir: str, threshold: int = 90) -> DataFrame:
+    """Runs of consecutive readings at or above ``threshold``, per device."""
     return sequences.threshold_breach_episodes(_rows(spark, tables_dir), threshold)
 
 
 def signal_gaps(spark: SparkSession, tables_dir: str, limit: int = 60) -> DataFrame:
+    """Silences longer than ``limit`` seconds between a device's consecutive readings."""
     return sequences.signal_gaps(_rows(spark, tables_dir), limit)
 
 
 def activity_sessions(spark: SparkSession, tables_dir: str, gap: int = 300) -> DataFrame:
+    """Sessions of readings separated by silences longer than ``gap`` seconds, per device."""
     return sequences.activity_sessions(_rows(spark, tables_dir), gap)
 
 
 def location_history_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods at one reported position per device, from first second to the next period."""
     return sequences.location_history_per_device(_rows(spark, tables_dir))
 
 
 def device_state_end_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's latest reading at the end of every UTC day of its life, filled forward."""
     return sequences.device_state_end_of_day(_rows(spark, tables_dir))
 
 
 def cusum_level_shift_alerts(spark: SparkSession, tables_dir: str, k: float = 5.0, h: float = 50.0) -> DataFrame:
+    """Upward level shifts per device by a one-sided cumulative-sum rule (``k``, ``h``)."""
     rows = _rows(spark, tables_dir)
     shared_dir(spark)
     return sequences.cusum_alerts(rows, k, h)
 
 
 def colocated_device_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices that reported the same exact position, directly or through a chain, grouped."""
     rows = _rows(spark, tables_dir)
     shared_dir(spark)
     return graph.colocated_device_groups(rows)
@@ -443,6 +466,7 @@ def colocated_device_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic records of a table folder, with the decoder settings applied to the session."""
     prepare(spark)
     return tb.topic_records(spark, tables_dir)
 
@@ -453,56 +477,69 @@ def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic record decoded against the typed reading schema; nothing is dropped."""
     return topic_reports.decode_typed_report(_records(spark, tables_dir))
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record the main ingest rejects, with the reason, to trace bad devices."""
     return topic_reports.quarantine(_records(spark, tables_dir))
 
 
 def overwrite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: accepted messages, stored rows left, and same-second overwrites."""
     return topic_reports.overwrite_report(_records(spark, tables_dir))
 
 
 def top_devices_by_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten devices sending the most accepted messages, ties kept."""
     return topic_reports.top_devices_by_messages(_records(spark, tables_dir))
 
 
 def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted records whose message key does not name the payload's device."""
     return topic_reports.key_payload_mismatch(_records(spark, tables_dir))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str, lateness: int = 3600) -> DataFrame:
+    """Per reading day: accepted messages, those arriving over ``lateness`` late, worst delay."""
     return topic_reports.late_arrival_report(_records(spark, tables_dir), lateness)
 
 
 def end_to_end_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact p50, p95, p99 and maximum delay from reading time to record time per arrival day."""
     recs = _records(spark, tables_dir)
     shared_dir(spark)
     return topic_reports.end_to_end_latency(recs)
 
 
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate delay percentiles per arrival day, for monitoring at scale."""
     return topic_reports.approx_latency_quantiles(_records(spark, tables_dir))
 
 
 def approx_distinct_devices_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct devices with accepted messages per reading day."""
     return topic_reports.approx_distinct_devices_per_day(_records(spark, tables_dir))
 
 
 def approx_heavy_hitter_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices sending at least one percent of all accepted messages, with their counts."""
     return topic_reports.heavy_hitter_devices(_records(spark, tables_dir))
 
 
 def message_field_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema drift: how many messages carry each set of top-level field names."""
     return topic_reports.message_field_sets(_records(spark, tables_dir))
 
 
 def device_id_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted device ids that are not canonical lower-case UUIDs, with a repair when possible."""
     return topic_reports.device_id_anomalies(_records(spark, tables_dir))
 
 
 def bad_message_rate_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of rejected records per topic partition and arrival hour."""
     return topic_reports.bad_message_rate_per_hour(_records(spark, tables_dir))
 
 
@@ -515,6 +552,7 @@ def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each consumer group is behind on each partition of the topics it reads."""
     prepare(spark)
     pos = tb.topic_records(spark, tables_dir).select(*POSITION).unionByName(
         tb.envelope_records(spark, tables_dir).select(*POSITION))
@@ -522,6 +560,7 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def commit_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumer commits that do not continue where the previous batch ended (rewinds, skips)."""
     prepare(spark)
     return offsets.commit_history_check(tb.offset_commits(spark, tables_dir))
 
@@ -551,6 +590,7 @@ def late_day_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _live_reports(spark: SparkSession, tables_dir: str) -> live.LiveReports:
+    """Run the main ingest with live hourly and sliding reports maintained per batch."""
     prepare(spark)
     run = new_run_dir(spark, "live-reports")
     base = tb.iot_rows(spark, tables_dir)
@@ -587,14 +627,17 @@ def stream_message_rate_per_partition(spark: SparkSession, tables_dir: str) -> D
 
 
 def kmeans_device_locations(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Devices clustered by usual position into ``k`` regions with k-means."""
     return models.kmeans_device_locations(_rows(spark, tables_dir), k)
 
 
 def device_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Devices clustered by their 24-hour temperature profile."""
     return models.device_behavior_clusters(_rows(spark, tables_dir), k)
 
 
 def forecast_next_hour_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's mean temperature forecast for the hour after its last reported hour."""
     return models.forecast_next_hour(_rows(spark, tables_dir))
 
 
