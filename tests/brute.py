@@ -173,6 +173,27 @@ def _num(v, bits):
     return (lo <= n <= hi), (n if lo <= n <= hi else None)
 
 
+def to_json(x):
+    """Compact JSON of a parsed value (object keys sorted, the last duplicate winning)."""
+    import json
+
+    kind = x[0]
+    if kind == "str":
+        return json.dumps(x[1], ensure_ascii=False)
+    if kind == "int":
+        return str(x[1])
+    if kind == "num":
+        return x[1]
+    if kind == "bool":
+        return "true" if x[1] else "false"
+    if kind == "null":
+        return "null"
+    if kind == "arr":
+        return "[" + ",".join(to_json(v) for v in x[1]) + "]"
+    fields = dict(x[1])
+    return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{to_json(fields[k])}" for k in sorted(fields)) + "}"
+
+
 def text_of(raw):
     return None if raw is None else raw.decode("utf-8", "replace")
 
@@ -233,6 +254,9 @@ def typed(text):
 
 
 def utc_text(sec):
+    """UTC text of an epoch second; None outside years 1 to 9999."""
+    if not -62135596800 <= sec <= 253402300799:
+        return None
     d = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=sec)
     return d.strftime("%Y-%m-%dT%H:%M:%S") + ".000"
 
@@ -305,7 +329,7 @@ def envelope_row(text):
             return x[1]
         if x[0] in ("int", "num"):
             return x[2]
-        return str(x[1])
+        return to_json(x)
 
     return {"rowkey": f"{dev[1]}_{s}", "rawValue": text, "deviceId": dev[1], "temperature": str(t),
             "latitude": coord(_get(loc, "latitude")), "longitude": coord(_get(loc, "longitude")),
