@@ -22,7 +22,7 @@ def _value(rnd):
 
 def _message(rnd):
     def field(name, value):
-        q = rnd.choice(['"', '"', "'"])
+        q = rnd.choice(['"', '"', '"', "'", ''])
         return f"{q}{name}{q}{rnd.choice(['', ' '])}:{rnd.choice(['', ' '])}{value}"
 
     loc = [field(n, _value(rnd)) for n in ("latitude", "longitude") if rnd.random() < 0.85]
