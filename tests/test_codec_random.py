@@ -53,7 +53,7 @@ def _message(rnd):
 
 def test_random_messages(spark):
     rnd = random.Random(20260105)
-    texts = [_message(rnd) for _ in range(600)]
+    texts = [_message(rnd) for _ in range(1500)]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     lenient = {r["i"]: r["m"] for r in with_lenient(df, "t", "m").collect()}
     typed = {r["i"]: r["d"] for r in df.select("i", decode_typed(F.col("t")).alias("d")).collect()}
@@ -74,4 +74,4 @@ def test_random_messages(spark):
         if row is not None:
             assert (w["deviceId"], str(w["temperature"]), w["latitude"], w["longitude"]) == \
                 (row["deviceId"], row["temperature"], row["latitude"], row["longitude"]), text
-    assert accepted > 20
+    assert accepted > 50
