@@ -75,3 +75,18 @@ def test_random_messages(spark):
             assert (w["deviceId"], str(w["temperature"]), w["latitude"], w["longitude"]) == \
                 (row["deviceId"], row["temperature"], row["latitude"], row["longitude"]), text
     assert accepted > 50
+
+
+def test_random_cells(spark):
+    from devicelake.functions.text import cell_int, counted_second
+
+    rnd = random.Random(7)
+    atoms = ["", " ", "-", "+", "0", "7", "42", "2147483647", "2147483648", "9223372036854775807",
+             "9223372036854775808", ".", "5", "a", "_", "\t"]
+    cells = ["".join(rnd.choice(atoms) for _ in range(rnd.randrange(1, 4))) for _ in range(2000)]
+    keys = ["dev" + "".join(rnd.choice(atoms) for _ in range(rnd.randrange(1, 4))) for _ in range(2000)]
+    df = spark.createDataFrame(list(zip(cells, keys)), "c string, k string")
+    got = df.select("c", "k", cell_int(F.col("c")).alias("t"), counted_second(F.col("k")).alias("s")).collect()
+    for r in got:
+        assert r["t"] == brute.cell_int(r["c"]), repr(r["c"])
+        assert r["s"] == brute.counted_second(r["k"]), repr(r["k"])
