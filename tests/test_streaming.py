@@ -122,3 +122,12 @@ def test_topic_read_order_does_not_matter(spark, sf001):
         results.append(_rows(st.current_rows(spark, store, base)))
         shutil.rmtree(store)
     assert results[0] == results[1] == _rows(jobs.ingest_all_topics_to_iot(spark, sf001))
+
+
+def test_declared_schema_and_triggers(spark, sf001):
+    import inspect
+
+    stream = read_stream(spark, sf001, "topic_records.parquet")
+    assert stream.isStreaming and stream.schema == tb.TOPIC_RECORD
+    assert inspect.signature(live.start_iot_ingest).parameters["trigger"].default == "1 second"
+    assert inspect.signature(live.start_device_state_ingest).parameters["trigger"].default == "30 seconds"
