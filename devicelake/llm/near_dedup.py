@@ -12,7 +12,8 @@ How candidates become groups, without all pairs of a group:
 2. Every node is compared with one *pivot*, the least node it often shares bands with. In a
    group of copies nearly all nodes have the same pivot, so this is linear.
 3. Only in bands that still hold nodes of different groups, nodes of different groups are
-   compared, after exact bounds on their overlap and a 2-bit sketch of their signatures.
+   compared. Nodes with the same pivot have kept how they differ from it, which gives their
+   exact overlap on the spot; others go through a 2-bit sketch of their signatures first.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devicelake.llm.tables import computed
 from devicelake.llm.words import mixed, shingle_sets
 from devicelake.operators.graph import connected_components
 from devicelake.session import new_run_dir, ship_package
@@ -120,12 +122,15 @@ def _kept(rows: DataFrame, folder: str) -> DataFrame:
 
 def _overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b, ...) with the set sizes ``n_a`` and ``n_b``, and ``shared``, the
-    number of shingles that both hold."""
+    number of shingles that both hold. If ``b`` shares half of its shingles, ``lacks`` and
+    ``adds`` tell how ``a`` differs from it."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
     both = pairs.join(one, "a").join(two, "b")
-    return both.select(*pairs.columns, F.size("_a").alias("n_a"), F.size("_b").alias("n_b"),
-                       F.size(F.array_intersect("_a", "_b")).alias("shared"))
+    both = computed(both, n_a=F.size("_a"), n_b=F.size("_b"), shared=F.size(F.array_intersect("_a", "_b")))
+    close = 2 * F.col("shared") >= F.col("n_b")
+    return both.select(*pairs.columns, "n_a", "n_b", "shared", F.when(close, F.array_except("_b", "_a")).alias("lacks"),
+                       F.when(close, F.array_except("_a", "_b")).alias("adds"))
 
 
 def _similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
@@ -181,26 +186,28 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     groups = _kept(connected_components(links, "a", "b"), f"{work}/groups")
 
     # 3. Nodes of different groups that still share a band.
-    at_pivot = tried.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "shared")
+    at_pivot = tried.select(F.col("a").alias("node"), F.col("b").alias("pivot"), F.col("n_b").alias("n_pivot"), "lacks", "adds")
     state = needed.select(F.col("doc_id").alias("node")).join(groups, "node", "left").join(at_pivot, "node", "left") \
-        .join(nodes.select("node", "sketch"), "node") \
-        .select("node", F.coalesce("component", "node").alias("component"), F.coalesce("pivot", "node").alias("pivot"), "shared", "sketch")
-    placed = members.select("band", "node", "n").join(state, "node") \
-        .withColumn("shared", F.coalesce("shared", "n"))
+        .join(nodes.select("node", "sketch"), "node").withColumn("component", F.coalesce("component", "node"))
+    placed = members.select("band", "node", "n").join(state, "node")
     open_bands = placed.groupBy("band").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).filter("_x < _y").select("band")
     placed = _kept(placed.join(open_bands, "band"), f"{work}/open")
-    one, two = (placed.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "pivot", "shared", "sketch")]) for x in "ab")
-    # Two sets share at most the lesser part inside their common pivot and the lesser part outside it.
-    most = F.when(F.col("pivot_a") == F.col("pivot_b"),
-                  F.least("shared_a", "shared_b") + F.least(F.col("n_a") - F.col("shared_a"), F.col("n_b") - F.col("shared_b"))
-                  ).otherwise(F.least("n_a", "n_b"))
+    carried = ["node", "component", "n", "pivot", "n_pivot", "lacks", "adds", "sketch"]
+    one, two = (placed.select("band", *[F.col(c).alias(f"{c}_{x}") for c in carried]) for x in "ab")
+    same_pivot = F.coalesce((F.col("pivot_a") == F.col("pivot_b")) & F.col("lacks_a").isNotNull() & F.col("lacks_b").isNotNull(), F.lit(False))
+    overlap = F.col("n_pivot_a") - F.size("lacks_a") - F.size("lacks_b") + F.size(F.array_intersect("lacks_a", "lacks_b")) \
+        + F.size(F.array_intersect("adds_a", "adds_b"))
+    size_a, size_b = (F.col(f"n_pivot_{x}") - F.size(f"lacks_{x}") + F.size(f"adds_{x}") for x in "ab")
+    possible = _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent) & (_sketch_distance() <= SKETCH_LIMIT)
     cross = one.join(two, "band").filter(
         (F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b"))
-        & _similar(most, F.col("n_a"), F.col("n_b"), percent) & (_sketch_distance() <= SKETCH_LIMIT)
+        & F.when(same_pivot, _similar(overlap, size_a, size_b, percent)).otherwise(possible)
     )
-    cross = cross.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "component_a", "component_b").distinct()
-    more = _overlap(cross, sets).filter(linked)
-    joined = connected_components(more.select("component_a", "component_b"), "component_a", "component_b")
+    cross = cross.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "component_a", "component_b", same_pivot.alias("sure"))
+    cross = _kept(cross.distinct(), f"{work}/cross")
+    ends = ["component_a", "component_b"]
+    more = _overlap(cross.filter("not sure"), sets).filter(linked).select(*ends).unionByName(cross.filter("sure").select(*ends))
+    joined = connected_components(more, "component_a", "component_b")
     joined = joined.select(F.col("node").alias("component"), F.col("component").alias("_joined"))
     final = groups.unionByName(joined.select(F.col("component").alias("node"), "component")).distinct() \
         .join(joined, "component", "left").groupBy("node").agg(F.min(F.coalesce("_joined", "component")).alias("component"))
