@@ -22,15 +22,15 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MARKS = "!?;:"
-# What rules may test: name and expression over the statistics.
+# What rules may test: name and SQL expression over the statistics.
 FEATURES = {
-    "n_words": F.col("n_words"),
-    "word_length": F.try_divide("word_chars", "n_words"),
-    "symbols_per_word": F.try_divide("n_symbols", "n_words"),
-    "capital_share": F.try_divide("n_capitals", "word_chars"),
-    "marks_per_word": F.try_divide("n_marks", "n_words"),
-    "repeated_word_share": F.try_divide("n_repeat_words", "n_words"),
-    "repeated_line_share": F.try_divide("n_dup_lines", "n_lines"),
+    "n_words": "n_words",
+    "word_length": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "capital_share": "try_divide(n_capitals, word_chars)",
+    "marks_per_word": "try_divide(n_marks, n_words)",
+    "repeated_word_share": "try_divide(n_repeat_words, n_words)",
+    "repeated_line_share": "try_divide(n_dup_lines, n_lines)",
 }
 
 
@@ -81,7 +81,7 @@ class Condition:
     limit: float
 
     def column(self) -> Column:
-        value = FEATURES[self.feature]
+        value = F.expr(FEATURES[self.feature])
         return value > self.limit if self.above else value <= self.limit
 
 
@@ -153,7 +153,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> list
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = with_statistics(texts).filter(~base_failed()).select(
-        F.col("row.doc_id"), (F.col("row.quality") == 0).alias("poor"), *[f.cast("double").alias(k) for k, f in FEATURES.items()])
+        F.col("row.doc_id"), (F.col("row.quality") == 0).alias("poor"), *[F.expr(f).cast("double").alias(k) for k, f in FEATURES.items()])
     rows = sorted(measured.collect(), key=lambda r: tuple(r))
     if not rows:
         return []
