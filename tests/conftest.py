@@ -18,10 +18,9 @@ def spark():
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
     b = b.config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "8g")
+    b = b.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="devicelake-tests-"))
     s = b.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="devicelake-tests-"))
     yield s
 
 
