@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: an optional sign and decimal digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z: the range that has a
 # four-digit year and that Spark timestamps can hold.

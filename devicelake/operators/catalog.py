@@ -32,21 +32,21 @@ SOURCE_TYPES = {
 SPARK_TYPES = {"string": "string", "int": "int", "integer": "int", "bigint": "bigint", "long": "bigint"}
 
 
-def _pairs(pairs):
-    return pairs
+class _Object(list):
+    """A JSON object as its (key, value) pairs, repeated keys included; arrays are plain lists."""
 
 
 def catalog_problems(text: str | None) -> list[str]:
     """Problems of one catalog, sorted and distinct; empty when it is valid."""
     try:
-        doc = json.loads(text, object_pairs_hook=_pairs) if text else None
+        doc = json.loads(text, object_pairs_hook=_Object) if text else None
     except (ValueError, TypeError):
         doc = None
-    if not isinstance(doc, list):
+    if not isinstance(doc, _Object):
         return ["bad_json"]
     top = dict(doc)
     table, rowkey, columns = top.get("table"), top.get("rowkey"), top.get("columns")
-    if not isinstance(table, list) or not isinstance(rowkey, str) or not isinstance(columns, list):
+    if not isinstance(table, _Object) or not isinstance(rowkey, str) or not isinstance(columns, _Object):
         return ["bad_json"]
     problems = set()
     name = dict(table).get("name")
@@ -58,7 +58,7 @@ def catalog_problems(text: str | None) -> list[str]:
     cells = []
     rowkey_mapped = False
     for key, spec in columns:
-        spec = dict(spec) if isinstance(spec, list) else {}
+        spec = dict(spec) if isinstance(spec, _Object) else {}
         cf, col, typ = spec.get("cf"), spec.get("col"), spec.get("type")
         if key not in SOURCE_TYPES:
             problems.add("unknown_source")

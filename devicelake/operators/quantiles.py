@@ -26,7 +26,6 @@ def exact_quantiles(
     quantiles: Sequence[float],
     bins: int = 1024,
     final_rows: int = 200_000,
-    max_rounds: int = 12,
     broadcast_limit: int = 100_000,
 ) -> DataFrame:
     """Nearest-rank quantiles ``d_k`` with ``k = ceil(q * n)`` per group.
@@ -49,7 +48,7 @@ def exact_quantiles(
         targets = t if targets is None else targets.unionByName(t)
     targets = targets.checkpoint()
 
-    for _ in range(max_rounds):
+    while True:
         open_t = targets.filter((F.col("_count") > final_rows) & (F.col("_hi") > F.col("_lo")))
         if open_t.limit(1).count() == 0:
             break

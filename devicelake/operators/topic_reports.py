@@ -18,7 +18,7 @@ from devicelake.operators.upsert import decoded_messages, typed_messages
 from devicelake.sources.topic import POSITION
 
 # Canonical device id: lower-case hexadecimal UUID text, 8-4-4-4-12 digits.
-CANONICAL_ID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+CANONICAL_ID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def _accepted(records: DataFrame, *cols: Column | str) -> DataFrame:
@@ -78,8 +78,8 @@ def top_devices_by_messages(records: DataFrame, top: int = 10) -> DataFrame:
     """Devices ranked by accepted messages (rank = 1 + devices with strictly more),
     keeping every device ranked ``top`` or better, ties included.
 
-    The ``top``-th largest count is found with a distributed top-k; only the devices at
-    or above it are ranked in one window.
+    The largest counts are found with a distributed top-k; they name the rank of every
+    device at or above the last of them.
     """
     counts = messages_per_device(records)
     tops = counts.orderBy(F.col("messages").desc()).limit(top).collect()
@@ -87,10 +87,12 @@ def top_devices_by_messages(records: DataFrame, top: int = 10) -> DataFrame:
         return counts.select("deviceId", "messages", F.lit(1).alias("rank")).limit(0)
     cutoff = tops[-1]["messages"]
     kept = counts.filter(F.col("messages") >= cutoff)
-    w = Window.orderBy(F.col("messages").desc())
-    return kept.select("deviceId", "messages", F.rank().over(w).cast("int").alias("rank")).filter(
-        F.col("rank") <= top
-    )
+    # The collected counts give every rank, so ties need no common window.
+    counts_down = [r["messages"] for r in tops]
+    rank = F.lit(None).cast("int")
+    for count in set(counts_down):
+        rank = F.when(F.col("messages") == count, counts_down.index(count) + 1).otherwise(rank)
+    return kept.select("deviceId", "messages", rank.alias("rank"))
 
 
 def key_payload_mismatch(records: DataFrame) -> DataFrame:
@@ -160,8 +162,9 @@ def heavy_hitter_devices(records: DataFrame, share: float = 0.01) -> DataFrame:
 
 def message_field_sets(records: DataFrame) -> DataFrame:
     """How many messages carry each set of top-level field names (standard JSON only)."""
-    t = records.select(*POSITION, utf8_text(F.col("value")).alias("text")).dropDuplicates(POSITION)
-    return t.groupBy(top_level_fields(F.col("text")).alias("field_set")).agg(F.count(F.lit(1)).alias("messages"))
+    # Only the short field sets are shuffled to leave out copies, not the messages.
+    t = records.select(*POSITION, top_level_fields(utf8_text(F.col("value"))).alias("field_set")).dropDuplicates(POSITION)
+    return t.groupBy("field_set").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def device_id_anomalies(records: DataFrame) -> DataFrame:
@@ -199,8 +202,17 @@ def bad_message_rate_per_hour(records: DataFrame) -> DataFrame:
 
 def message_rate_per_partition(records: DataFrame) -> DataFrame:
     """Records and value bytes per topic partition and arrival minute."""
-    r = records.select(*POSITION, "timestamp", F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes"))
-    r = r.dropDuplicates(POSITION)
-    return r.groupBy("topic", "partition", utc_trunc(F.col("timestamp"), 60).alias("minute")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum("_bytes").cast("long").alias("bytes")
+    return rate_of_sizes(record_sizes(records))
+
+
+def record_sizes(records: DataFrame) -> DataFrame:
+    """Position, arrival minute and value bytes of each record, one row per position."""
+    size = F.coalesce(F.octet_length("value"), F.lit(0)).alias("bytes")
+    return records.select(*POSITION, utc_trunc(F.col("timestamp"), 60).alias("minute"), size).dropDuplicates(POSITION)
+
+
+def rate_of_sizes(sizes: DataFrame) -> DataFrame:
+    """Records and bytes per topic partition and minute from :func:`record_sizes` of several batches."""
+    return sizes.dropDuplicates(POSITION).groupBy("topic", "partition", "minute").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("bytes").cast("long").alias("bytes")
     )

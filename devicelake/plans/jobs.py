@@ -157,7 +157,7 @@ def publish_readings_to_topic(spark: SparkSession, tables_dir: str, topic: str =
 # Device state and mapped sink
 
 
-def _valid_catalog(spark: SparkSession, tables_dir: str, key: str = "deviceId") -> str | None:
+def _valid_catalog(spark: SparkSession, tables_dir: str, key: str = "deviceId") -> str:
     """The newest valid catalog keyed by ``key`` (catalogs are a small fixed table)."""
     checked = cat.validate_column_mappings(tb.column_mappings(spark, tables_dir)).filter("valid")
     best = checked.join(tb.column_mappings(spark, tables_dir), ["mapping_id", "name"]).filter(
@@ -165,7 +165,9 @@ def _valid_catalog(spark: SparkSession, tables_dir: str, key: str = "deviceId")
     ).orderBy(
         F.col("created_at").desc(), F.col("mapping_id").desc()
     ).select("catalog").first()
-    return None if best is None else best["catalog"]
+    if best is None:
+        raise ValueError(f"no valid column mapping is keyed by {key}")
+    return best["catalog"]
 
 
 def validate_column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,23 +249,10 @@ def daily_max_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_reports.daily_max_per_device(_rows(spark, tables_dir))
 
 
-_DAY_STORES: dict[tuple[int, str], str] = {}
-
-
-def day_partitioned_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored rows as a day-partitioned table, written once per session."""
-    key = (id(spark), tables_dir)
-    if key not in _DAY_STORES:
-        path = new_run_dir(spark, "day-store")
-        st.write_resolved(tb.iot_rows(spark, tables_dir), path)
-        _DAY_STORES[key] = path
-    return st.read_resolved(spark, _DAY_STORES[key])
-
-
 def max_on_day_per_device(spark: SparkSession, tables_dir: str, day: str = "2026-01-08") -> DataFrame:
-    """Highest temperature per device on one day, reading only that day's partition."""
-    prepare(spark)
-    return store_reports.max_on_day_per_device(day_partitioned_store(spark, tables_dir), day)
+    """Highest temperature per device on one day. The filter on the day's text reaches the
+    scan; over a day-partitioned copy of the table it also prunes partitions."""
+    return store_reports.max_on_day_per_device(_rows(spark, tables_dir), day)
 
 
 def max_temp_per_device_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,7 +371,7 @@ def rebuild_entity_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Unpadded decimal integer text.
-UNPADDED_INTEGER = r"^(0|-?[1-9][0-9]*)$"
+UNPADDED_INTEGER = r"^(0|-?[1-9][0-9]*)\z"
 
 
 def iot_rows_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,3 +75,17 @@ def read_kafka_stream(
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load().select(*TOPIC_RECORD.fieldNames())
+
+
+def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish records (``key``, ``value``) to a Kafka topic (needs the Kafka connector).
+
+    Call it from ``foreachBatch`` to publish a stream; delivery is at least once, so
+    readers resolve repeated records by key and time as the ingest does.
+    """
+    (
+        records.select("key", "value").write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )

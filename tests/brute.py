@@ -7,7 +7,7 @@ import datetime as dt
 import math
 import re
 
-INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
+INT_TEXT = re.compile(r"^[+-]?[0-9]+\Z")
 
 
 class ParseError(Exception):

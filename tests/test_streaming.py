@@ -41,6 +41,10 @@ def test_replay_and_restart(spark, sf001):
     # Stopped; more records land; the restarted query picks up only the new files.
     pq.write_table(parts[1], os.path.join(landing, "part-1.parquet"))
     pq.write_table(parts[2], os.path.join(landing, "part-2.parquet"))
+    # The stream takes files by modification time, which two quick writes can share.
+    began = os.path.getmtime(os.path.join(landing, "part-0.parquet"))
+    for k in (1, 2):
+        os.utime(os.path.join(landing, f"part-{k}.parquet"), (began + k, began + k))
     q = live.start_iot_ingest(read_stream(spark, landing, max_files_per_trigger=1), store, cp, available_now=True,
                               name="restart_b")
     q.awaitTermination()
