@@ -1,6 +1,7 @@
 """Stored-table reports against their SQL statements run by DuckDB on the same tables."""
 
 import math
+import tempfile
 
 import duckdb
 import pytest
@@ -9,6 +10,8 @@ from devicelake.operators import offsets as of
 from devicelake.operators import sequences as sq
 from devicelake.operators import store_reports as sr
 from devicelake.plans import jobs
+from devicelake.sources import tables as tb
+from devicelake.sources.store import read_resolved, write_resolved
 
 CASES = [
     ("max_temp_per_device", sr.MAX_TEMPERATURE_PER_DEVICE_SQL),
@@ -91,7 +94,10 @@ def test_max_on_day_equals_daily(spark, sf01):
 
 
 def test_max_on_day_reads_one_partition(spark, sf01):
-    df = jobs.max_on_day_per_device(spark, sf01, "2026-01-08")
+    path = tempfile.mkdtemp(prefix="devicelake-days-") + "/rows"
+    write_resolved(tb.iot_rows(spark, sf01), path)
+    df = sr.max_on_day_per_device(read_resolved(spark, path), "2026-01-08")
+    assert {tuple(r) for r in df.collect()} == {tuple(r) for r in jobs.max_on_day_per_device(spark, sf01, "2026-01-08").collect()}
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "= 2026-01-08)" in plan
     # With a static plan the scan is a leaf whose metrics count the partitions read.
