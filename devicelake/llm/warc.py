@@ -72,7 +72,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             if stream is None:
                 path, out = new_file(f"{folder}/whole", ".warc.gz")
-                stream = gzip.GzipFile(fileobj=out, mode="wb", compresslevel=LEVEL, mtime=0)
+                stream = gzip.GzipFile(fileobj=out, mode="wb", compresslevel=1, mtime=0)  # soon rewritten
             for k in range(batch.num_rows):
                 page_id, url, payload, refers_to = (c[k].as_py() for c in batch.columns)
                 stream.write(record(page_id, url, payload, refers_to, date))
