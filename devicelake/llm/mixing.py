@@ -76,15 +76,15 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 6_000) -> Class
     buckets = lists.flatten().to_numpy()
     rows = np.repeat(np.arange(len(found)), lists.value_lengths().to_numpy(zero_copy_only=False))
     weights = np.zeros((BUCKETS + 1, len(domains)))
-    squares = np.full_like(weights, 1e-8)
+    before = weights
     scale = 1 / np.sqrt(np.maximum(1, np.bincount(rows, minlength=len(found))))[rows]
-    for _ in range(STEPS if len(domains) > 1 else 0):
-        off = Classifier(domains, weights).posteriors(rows, buckets, len(found))
+    # Accelerated gradient descent: words that tell domains apart gain weight ahead of chance ones.
+    for step in range(STEPS if len(domains) > 1 else 0):
+        ahead = weights + step / (step + 3) * (weights - before)
+        off = Classifier(domains, ahead).posteriors(rows, buckets, len(found))
         off[np.arange(len(found)), truth] -= 1
         slope = np.stack([np.append(np.bincount(buckets, off[rows, d] * scale, BUCKETS), off[:, d].sum()) for d in range(len(domains))], axis=1)
-        slope = slope / len(found) + 1e-6 * weights
-        squares += slope**2
-        weights -= 0.5 * slope / np.sqrt(squares)
+        before, weights = weights, ahead - slope / len(found) - 1e-6 * ahead
     return Classifier(domains, weights)
 
 
@@ -109,12 +109,9 @@ def posteriors(documents: DataFrame, classifier: Classifier, folder: str) -> Dat
     return documents.sparkSession.read.schema(POSTERIORS).parquet(folder)
 
 
-def _rates(p: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Rates after the given steps from 1, each followed by the projection to zero or more."""
-    w = np.ones(len(p))
-    for move in moves:
-        w = np.maximum(0.0, w - p @ move)
-    return w
+def _rates(p: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """Rates after steps from 1 that sum up to ``pull``, projected to zero or more."""
+    return np.maximum(0.0, 1.0 - p @ pull)
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -122,40 +119,45 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def solve(rows: DataFrame, weights: np.ndarray, accuracy: float = 1e-4) -> np.ndarray:
-    """Steps of projected gradient descent on the squared relative distance between expected
-    domain totals and their targets. The domain with the greatest weight keeps its words, which
-    sets the targets of the others. It ends at the asked accuracy, or where steps no longer help."""
+    """Projected gradient descent on the squared distance between expected domain totals and
+    their targets; returns the sum of its steps, a number for each domain, which gives
+    every document its rate.
+
+    The gradient of a document's rate is a mix of its domains' distances, so steps are taken on
+    those and each document is projected afterwards. Steps are scaled by the curvature over
+    documents whose rate isn't zero, and halved where they don't come closer. The domain with the
+    greatest weight keeps its words, which sets the targets of the others. The descent ends at the
+    asked accuracy, or where no step helps since the targets can't be met."""
     d = len(weights)
 
-    def sums(moves: np.ndarray) -> np.ndarray:
+    def totals(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(d + d * d)
             for batch in batches:
                 p, n = _matrix(batch.column(1), d), batch.column(0).to_numpy()
-                total += np.concatenate(((_rates(p, moves) * n) @ p, ((p * n[:, None]).T @ p).ravel()))
+                rates = _rates(p, pull)
+                total += np.concatenate(((rates * n) @ p, ((p * (n * (rates > 0))[:, None]).T @ p).ravel()))
             yield pa.RecordBatch.from_pydict({f"s{k}": [x] for k, x in enumerate(total)})
 
         parts = rows.select("n_words", "posteriors").mapInArrow(run, ", ".join(f"s{k} double" for k in range(d + d * d)))
-        return np.array([x or 0.0 for x in parts.agg(*[F.sum(c) for c in parts.columns]).first()])
+        found = np.array([x or 0.0 for x in parts.agg(*[F.sum(c) for c in parts.columns]).first()])
+        return found[:d], found[d:].reshape(d, d)
 
-    moves = np.zeros((0, d))
-    now = sums(moves)
+    pull, step = np.zeros(d), 1.0
+    now, curve = totals(pull)
     lead = int(np.argmax(weights))
     if not now[lead]:
-        return moves
-    target = np.where(now[:d] > 0, weights / weights[lead] * now[lead], 0.0)
-    gram = now[d:].reshape(d, d)
-    unit = np.sqrt(np.maximum(np.diag(gram), 1e-12))
-    rate = 1 / np.linalg.eigvalsh(gram / np.outer(unit, unit)).max()
-    before = np.inf
-    while True:
-        off = (now[:d] - target) / unit
-        miss = float(np.abs(now[:d] - target).max() / now[lead]) if now[lead] else 0.0
-        if miss <= accuracy or (off @ off) > before * (1 - 1e-3):
-            return moves
-        before = off @ off
-        moves = np.vstack((moves, rate * off / unit))
-        now = sums(moves)
+        return pull
+    size = now[lead]
+    target = np.where(now > 0, weights / weights[lead] * size, 0.0)
+    while np.abs(now - target).max() > accuracy * size and step > 0.01:
+        ahead = pull + step * np.linalg.pinv(curve, rcond=1e-9, hermitian=True) @ (now - target)
+        then, bend = totals(ahead)
+        if np.sum((then - target) ** 2) < np.sum((now - target) ** 2) * (1 - 1e-3):
+            pull, now, curve, step = ahead, then, bend, 1.0
+        else:
+            step /= 2
+    return pull
 
 
 def mixing_rates(documents: DataFrame, labels: DataFrame, weights: Mapping[str, float]) -> DataFrame:
@@ -173,11 +175,11 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, weights: Mapping[str,
         return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(None).cast("long").alias("n_words"),
                                 F.lit(None).cast("map<string,double>").alias("posteriors"), F.lit(1.0).alias("rate"))
     rows = posteriors(documents, classifier, new_run_dir(spark, "posteriors"))
-    moves = solve(rows, np.array([float(weights.get(d, 0.0)) for d in classifier.domains]))
+    pull = solve(rows, np.array([float(weights.get(d, 0.0)) for d in classifier.domains]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rates = _rates(_matrix(batch.column(2), len(classifier.domains)), moves)
+            rates = _rates(_matrix(batch.column(2), len(classifier.domains)), pull)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates)], names=["doc_id", "n_words", "posteriors", "rate"])
 
     names = F.array(*[F.lit(d) for d in classifier.domains])
