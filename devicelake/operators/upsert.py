@@ -11,6 +11,7 @@ map-side and a hot key never reaches a reducer whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,19 +94,28 @@ def resolve_rows(writes: DataFrame, order: Sequence[str] = RECORD_ORDER) -> Data
     return latest_per_key(writes, ["rowkey"], order).select(*STORED_COLUMNS)
 
 
-def apply_writes(base: DataFrame | None, writes: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
-    """Upsert ``writes`` (stored rows with order columns) after the ``base`` rows.
+def latest_writes(base: DataFrame | None, writes: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+    """One stored row per rowkey with the order columns of the write it comes from.
 
-    Rows of ``base`` whose key no write touches stay as they are.
+    ``base`` rows that carry order columns compete with ``writes`` by record order; those
+    without come before every write. Rows whose key no write touches stay as they are.
     """
     new = writes.select(*STORED_COLUMNS, *order, F.lit(1).alias(_SOURCE))
     if base is not None:
+        known = [c for c in order if c in base.columns]
+        written = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in known], F.lit(False))
         old = base.select(
-            *STORED_COLUMNS, *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in order],
-            F.lit(0).alias(_SOURCE),
+            *STORED_COLUMNS,
+            *[(F.col(c) if c in known else F.lit(None)).cast(new.schema[c].dataType).alias(c) for c in order],
+            written.cast("int").alias(_SOURCE),
         )
         new = old.unionByName(new)
-    return latest_per_key(new, ["rowkey"], [_SOURCE, *order]).select(*STORED_COLUMNS)
+    return latest_per_key(new, ["rowkey"], [_SOURCE, *order]).select(*STORED_COLUMNS, *order)
+
+
+def apply_writes(base: DataFrame | None, writes: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+    """The stored rows after ``writes`` are upserted into ``base``, see :func:`latest_writes`."""
+    return latest_writes(base, writes, order).select(*STORED_COLUMNS)
 
 
 def device_state_rows(records: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ import json
 import math
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import brute
 from devicelake.plans import jobs
 from devicelake.session import new_run_dir
 from devicelake.sources import store as st
+from devicelake.sources.tables import STORED_COLUMNS
 
 
 def _rows(df):
@@ -30,6 +32,31 @@ def test_compaction_laws(spark, sf001):
     assert a == b
 
 
+def test_late_record_loses_to_compacted_row(spark):
+    """Only batches after the compaction are read, and record order still decides."""
+    def batch(temperature, second, number, key="d_1"):
+        row = (key, "{}", "d", temperature, None, None, "2026-01-01T00:00:01Z", second, "t", 0, number)
+        rows = spark.createDataFrame([row], "rowkey string, rawValue string, deviceId string, temperature string, latitude string, "
+                                     "longitude string, time string, second long, topic string, partition int, offset long")
+        st.write_batch(rows.withColumn("timestamp", F.timestamp_seconds("second")), store, number)
+
+    def temperatures(rows):
+        return {k: r["temperature"] for k, r in _rows(rows).items()}
+
+    store = new_run_dir(spark, "late-store")
+    old = spark.createDataFrame([("d_1", "10"), ("d_2", "20")], "rowkey string, temperature string").select(
+        *[F.col(c) if c in ("rowkey", "temperature") else F.lit(None).cast("string").alias(c) for c in STORED_COLUMNS])
+    batch("50", 200, 0)
+    copy = st.compact(spark, store, old, new_run_dir(spark, "late-copy"), view="iot_late")
+    assert temperatures(copy) == {"d_1": "50", "d_2": "20"}
+    batch("40", 100, 1)
+    batch("21", 100, 2, "d_2")
+    assert temperatures(st.current_rows(spark, store, copy, after=0)) == {"d_1": "50", "d_2": "21"}
+    batch("60", 300, 3)
+    again = st.compact(spark, store, copy, new_run_dir(spark, "late-copy"), view="iot_late", after=0)
+    assert temperatures(again) == temperatures(spark.table("iot_late")) == {"d_1": "60", "d_2": "21"}
+
+
 def test_mapped_sink(spark, sf001):
     out = jobs.mapped_sink_write(spark, sf001)
     catalogs = pq.read_table(f"{sf001}/column_mappings.parquet").to_pylist()
