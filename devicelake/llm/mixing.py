@@ -20,7 +20,7 @@ from devicelake.llm.words import text_slices, word_hashes
 from devicelake.session import new_run_dir, ship_package
 
 BUCKETS = 1 << 16
-STEPS = 150
+STEPS = 400
 POSTERIORS = "doc_id long, n_words long, posteriors array<double>"
 
 
