@@ -1,6 +1,6 @@
 """Repeated lines removed across documents, exact ones and those one word apart.
 
-Two lines are alike if one word inserted, deleted or replaced turns one into the other.
+Exact repeats are found by a hash of the line's words, whatever its length. Two longer lines are alike if one word inserted, deleted or replaced turns one into the other.
 Instead of comparing pairs, every line emits its *deletion neighbourhood*: hashes of all its
 versions with one word left out. Lines alike share such a hash:
 
@@ -94,17 +94,18 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
-    """``doc_id, repeats``: numbers (from 0) of lines with at least ``least_words`` words that
-    equal, or are one word apart from, a line that comes earlier by ``doc_id`` and number."""
+    """``doc_id, repeats``: numbers (from 0) of lines that repeat one that comes earlier by
+    ``doc_id`` and number. Lines without words repeat nothing, and only lines with at least
+    ``least_words`` words also repeat those one word apart."""
     spark = documents.sparkSession
     ship_package(spark)
     work = new_run_dir(spark, "lines")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    lines = computed(lines, words=line_words(F.col("value"))).filter(F.size("words") >= least_words)
+    lines = computed(lines, words=line_words(F.col("value"))).filter(F.size("words") > 0)
     lines.select("doc_id", "line", F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("check"),
-                 _halves().alias("halves")).write.parquet(f"{work}/lines")
+                 F.when(F.size("words") >= least_words, _halves()).alias("halves")).write.parquet(f"{work}/lines")
     lines = spark.read.parquet(f"{work}/lines")
     first = lines.groupBy(*LINE).agg(F.min(F.struct("doc_id", "line", "halves")).alias("first"))
     first = first.select(*LINE, "first.*").checkpoint()
@@ -143,7 +144,7 @@ def without_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFr
     """``doc_id, text, n_lines, n_removed`` for each row of ``documents``, where ``text`` lacks
     the lines that :func:`repeated_lines` finds; the earliest of lines alike stays.
 
-    Shorter lines always stay. A null text stays null. Rows that share a ``doc_id`` count as
+    Blank lines always stay. A null text stays null. Rows that share a ``doc_id`` count as
     one document; those without one come before all others. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
