@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicelake.llm.tables import attach, computed
+from devicelake.llm.tables import DOCUMENT, attach, computed, text_key
 from devicelake.llm.words import mixed, text_slices, word_hashes
 from devicelake.session import new_run_dir, ship_package
 
 LINE = ["hash", "check"]
-VARIANTS = "hash long, check long, doc_id long, line int, key long, side int"
+POSITION = [*DOCUMENT, "line"]
+VARIANTS = "hash long, check long, doc_id long, text_key long, line int, key long, side int"
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,14 +69,14 @@ def neighbourhood(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row = 0
-        for _, raw, starts in text_slices(batch.column(4)):
+        for _, raw, starts in text_slices(batch.column(5)):
             words, first = word_hashes(raw, starts)
             made = [neighbourhood(words[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
             rows = np.repeat(np.arange(row, row + len(made)), [len(k) for k, _ in made])
-            known = pa.RecordBatch.from_arrays(batch.columns[:4], names=[*LINE, "doc_id", "line"]).take(pa.array(rows))
+            known = pa.RecordBatch.from_arrays(batch.columns[:5], names=[*LINE, *POSITION]).take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
                 [*known.columns, pa.array(np.concatenate([k for k, _ in made])), pa.array(np.concatenate([s for _, s in made]))],
-                names=[*LINE, "doc_id", "line", "key", "side"])
+                names=[*LINE, *POSITION, "key", "side"])
             row += len(made)
 
 
@@ -93,62 +94,79 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(batch.columns[:2], names=LINE).filter(pa.array([one_word_apart(a, b) for a, b in pairs], pa.bool_()))
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), F.col("text").cast("string").alias("text"))
+
+
+def _with_copies_numbered(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``copy``, which numbers the rows that have both id and text in common from 0."""
+    copied = texts.groupBy(*DOCUMENT).agg(F.count(F.lit(1)).cast("int").alias("_n")).filter("_n > 1").checkpoint()
+    if copied.isEmpty():
+        return texts.withColumn("copy", F.lit(0))
+    counted = attach(texts, copied, DOCUMENT)
+    again = counted.filter("_n is not null").dropDuplicates(DOCUMENT).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+    return counted.filter("_n is null").withColumn("copy", F.lit(0)).unionByName(again).drop("_n")
+
+
 def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
-    """``doc_id, repeats``: numbers (from 0) of lines that repeat one that comes earlier by
-    ``doc_id`` and number. Lines without words repeat nothing, and only lines with at least
+    """``doc_id, text_key, repeats``: numbers (from 0) of lines that repeat one that comes earlier
+    by ``doc_id``, ``text_key`` and number. Lines without words repeat nothing, and only lines with at least
     ``least_words`` words also repeat those one word apart."""
     spark = documents.sparkSession
     ship_package(spark)
     work = new_run_dir(spark, "lines")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = _keyed(documents)
 
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "value"))
     lines = computed(lines, words=line_words(F.col("value"))).filter(F.size("words") > 0)
-    lines.select("doc_id", "line", F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("check"),
+    lines.select(*POSITION, F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("check"),
                  F.when(F.size("words") >= least_words, _halves()).alias("halves")).write.parquet(f"{work}/lines")
     lines = spark.read.parquet(f"{work}/lines")
-    first = lines.groupBy(*LINE).agg(F.min(F.struct("doc_id", "line", "halves")).alias("first"))
+    first = lines.groupBy(*LINE).agg(F.min(F.struct(*POSITION, "halves")).alias("first"))
     first = first.select(*LINE, "first.*").checkpoint()
 
     # Lines that share a half with another line, each with its words at its first place.
-    halves = first.select(*LINE, "doc_id", "line", F.explode("halves").alias("half"))
+    halves = first.select(*LINE, *POSITION, F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("_a"), F.max("hash").alias("_b")).filter("_a < _b").select("half")
-    wanted = halves.join(shared, "half", "left_semi").select(*LINE, "doc_id", "line").distinct()
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*LINE, "line")).alias("wanted"))
-    held = attach(texts, by_doc, ["doc_id"]).filter("wanted is not null")
-    held = computed(held, parts=F.split("text", "\n")).select("doc_id", F.explode(
+    wanted = halves.join(shared, "half", "left_semi").select(*LINE, *POSITION).distinct()
+    by_doc = wanted.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*LINE, "line")).alias("wanted"))
+    held = attach(texts, by_doc, DOCUMENT).filter("wanted is not null")
+    held = computed(held, parts=F.split("text", "\n")).select(*DOCUMENT, F.explode(
         F.transform("wanted", lambda x: F.struct(x["hash"].alias("hash"), x["check"].alias("check"), x["line"].alias("line"),
                                                  F.get("parts", x["line"]).alias("value")))).alias("x"))
-    held = held.select("x.hash", "x.check", "doc_id", "x.line", "x.value").dropDuplicates(LINE)
+    held = held.select("x.hash", "x.check", *DOCUMENT, "x.line", "x.value").dropDuplicates(LINE)
     held.write.parquet(f"{work}/held")
     held = spark.read.parquet(f"{work}/held")
 
     held.mapInArrow(_variants, VARIANTS).write.parquet(f"{work}/variants")
-    variants = spark.read.parquet(f"{work}/variants").withColumn("at", F.struct("doc_id", "line"))
+    variants = spark.read.parquet(f"{work}/variants").withColumn("at", F.struct(*POSITION))
     least = variants.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), *[F.min(F.when(F.col("side") == k, F.col("at"))).alias(f"_{k}") for k in range(3)])
     met = F.when(F.col("side") == 0, F.col("_0")).when(F.col("side") == 1, F.col("_2")).otherwise(F.col("_1"))
     near = variants.join(least.filter("_n > 1"), "key").withColumn("met", met).filter("met < at")
-    near = near.groupBy(*LINE).agg(F.min("met").alias("met")).select(*LINE, F.col("met.doc_id").alias("doc_id"), F.col("met.line").alias("line"))
+    near = near.groupBy(*LINE).agg(F.min("met").alias("met")).select(*LINE, "met.*")
     # Only now the words themselves are compared.
     pairs = near.join(held.select(*LINE, F.col("value").alias("a")), LINE)
-    pairs = attach(pairs, held.select("doc_id", "line", F.col("value").alias("b")), ["doc_id", "line"]).select(
+    pairs = attach(pairs, held.select(*POSITION, F.col("value").alias("b")), POSITION).select(
         *LINE, line_words(F.col("a")).alias("a"), line_words(F.col("b")).alias("b"))
     near = pairs.mapInArrow(_confirm, "hash long, check long").withColumn("near", F.lit(True))
 
-    state = first.select(*LINE, F.struct("doc_id", "line").alias("first")).join(near, LINE, "left")
-    again = lines.join(state, LINE).filter(F.col("near") | (F.struct("doc_id", "line") != F.col("first")))
-    return again.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("repeats"))
+    state = first.select(*LINE, F.struct(*POSITION).alias("first")).join(near, LINE, "left")
+    again = lines.join(state, LINE).filter(F.col("near") | (F.struct(*POSITION) != F.col("first")))
+    return again.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("line")).alias("repeats"))
 
 
 def without_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
     """``doc_id, text, n_lines, n_removed`` for each row of ``documents``, where ``text`` lacks
     the lines that :func:`repeated_lines` finds; the earliest of lines alike stays.
 
-    Blank lines always stay. A null text stays null. Rows that share a ``doc_id`` count as
-    one document; those without one come before all others. Other columns are ignored.
+    Blank lines always stay. A null text stays null. Every row is a document of its own, also if
+    its id is missing or repeated; those without one come before all others, and those with the
+    same id are ordered by a hash of the text. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = attach(texts, repeated_lines(documents, least_words), ["doc_id"])
+    found = attach(_with_copies_numbered(_keyed(documents)), repeated_lines(documents, least_words), DOCUMENT)
+    # A further copy of a row repeats all of its lines.
+    worded = F.filter(F.transform(F.split("text", "\n"), lambda x, k: F.when(F.size(line_words(x)) > 0, k)), lambda k: k.isNotNull())
+    found = found.withColumn("repeats", F.when(F.col("copy") > 0, worded).otherwise(F.col("repeats")))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("repeats", k)), "\n")
     return found.select("doc_id", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(left).alias("text"),
                         F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),

@@ -9,6 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# What tells documents apart: ids may be missing or repeated.
+DOCUMENT = ["doc_id", "text_key"]
+
+
+def text_key(text: Column) -> Column:
+    """Hash of a text, to be used together with the document's id."""
+    return F.xxhash64(text.cast("string"))
+
+
 def attach(rows: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` with the columns of ``found``, which has at most one row for each key; null
     keys match each other."""
