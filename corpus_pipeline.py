@@ -7,7 +7,7 @@ read again, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicelake.llm.decontaminate import contamination
@@ -15,38 +15,45 @@ from devicelake.llm.mixing import mixing_rates
 from devicelake.llm.near_dedup import near_duplicates
 from devicelake.llm.quality_rules import judged
 from devicelake.llm.queries import DOMAIN_WEIGHTS, END_ID, domain_labels, table, tokenizer_file
-from devicelake.llm.tables import attach
+from devicelake.llm.tables import text_key
 from devicelake.llm.token_records import record_digests, write_records
 from devicelake.session import new_run_dir
 
+KEY = ["_id", "_no_id", "_text"]
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules, learned from the labelled ones, don't reject."""
     return judged(docs, table(spark, folder, "labels")).filter("kept").select("row.*")
 
 
+def _keyed(rows: DataFrame, text: Column) -> DataFrame:
+    """``rows`` with columns that tell documents apart, also those without an id of their own."""
+    return rows.withColumns({"_id": F.coalesce("doc_id", F.lit(0)), "_no_id": F.col("doc_id").isNull(), "_text": text})
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the least id. Of rows with the
-    same id one stays; rows without an id all stay."""
-    kept = near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id").distinct()
-    known = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.unionByName(docs.filter("doc_id is null"))
+    same id and text, or the same text and no id, one stays."""
+    kept = _keyed(near_duplicates(docs).filter("kept"), F.col("text_key")).select(*KEY)
+    return _keyed(docs, text_key(F.col("text"))).join(kept, KEY, "left_semi").dropDuplicates(KEY).drop(*KEY)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any passage of a benchmark item. Rows that share an id go together."""
-    leaks = contamination(docs, table(spark, folder, "benchmark")).filter("n_hit > 0").select("doc_id").distinct()
-    return attach(docs, leaks.withColumn("_leak", F.lit(True)), ["doc_id"]).filter("_leak is null").drop("_leak")
+    """Documents without any passage of a benchmark item."""
+    leaks = _keyed(contamination(docs, table(spark, folder, "benchmark")).filter("n_hit > 0"), F.col("text_key")).select(*KEY)
+    return _keyed(docs, text_key(F.col("text"))).join(leaks, KEY, "left_anti").drop(*KEY)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as their rates say: the whole part, and once more with the probability
-    of the rest, drawn from a hash of the id. Rows that share an id share the least rate."""
-    rates = mixing_rates(docs, domain_labels(table(spark, folder, "labels")), DOMAIN_WEIGHTS)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    times = rates.groupBy("doc_id").agg(F.min("rate").alias("_rate")).select("doc_id", F.floor(F.col("_rate") + draw).cast("int").alias("_times"))
-    return attach(docs, times.filter("_times != 1"), ["doc_id"]).withColumn("_times", F.coalesce("_times", F.lit(1))) \
-        .filter("_times > 0").withColumn("_times", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).drop("_times")
+    of the rest, drawn from a hash of id and text."""
+    rates = _keyed(mixing_rates(docs, domain_labels(table(spark, folder, "labels")), DOMAIN_WEIGHTS), F.col("text_key"))
+    draw = F.pmod(F.xxhash64(*KEY), F.lit(1 << 20)) / (1 << 20)
+    times = rates.groupBy(*KEY).agg(F.min("rate").alias("_rate")).select(*KEY, F.floor(F.col("_rate") + draw).cast("int").alias("_times"))
+    return _keyed(docs, text_key(F.col("text"))).join(times.filter("_times != 1"), KEY, "left").drop(*KEY) \
+        .withColumn("_times", F.coalesce("_times", F.lit(1))).filter("_times > 0") \
+        .withColumn("_times", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).drop("_times")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

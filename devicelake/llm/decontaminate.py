@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicelake.llm.tables import attach, computed
+from devicelake.llm.tables import attach, computed, text_key
 from devicelake.operators.joins import join_bounded
 from devicelake.session import new_run_dir
 
@@ -55,6 +55,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
                   slack: int = 8, near_share: float = 0.6) -> DataFrame:
     """One row for each row of ``documents`` (``doc_id``, ``text``) with what it holds of ``benchmark`` (``item_id``, ``text``).
 
+    * ``doc_id`` and ``text_key``, a hash of the text;
     * ``n_words``; ``n_hit``: words inside an occurrence of a window, that is ``window``
       consecutive words of an item (all words of a shorter item);
     * ``item_ids``: sorted ids, as text, of the items with occurring windows;
@@ -66,7 +67,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     spark = documents.sparkSession
     work = new_run_dir(spark, "decontaminate")
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    texts = documents.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), word_list(F.col("text")).alias("words"))
     items = items.filter(F.size("words") > 0).distinct().withColumn("item", F.xxhash64("item_id", "words"))
     terms = items.select(F.explode("words").alias("term")).distinct()
@@ -105,7 +106,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     found = computed(found, n_words=F.size("words").cast("long"), spans=F.when(F.col("aligned").isNotNull(), spans))
     none = F.array().cast("array<string>")
     return found.select(
-        "doc_id", "n_words",
+        "doc_id", "text_key", "n_words",
         F.coalesce(F.size(F.array_distinct(F.flatten(F.transform("spans", lambda x: x["at"])))).cast("long"), F.lit(0)).alias("n_hit"),
         F.coalesce(F.array_sort(F.array_distinct(F.transform("spans", lambda x: x["item_id"]))), none).alias("item_ids"),
         F.coalesce("near_item_ids", none).alias("near_item_ids"),

@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devicelake.llm.tables import text_key
 from devicelake.llm.words import text_slices, word_hashes
 from devicelake.session import new_run_dir, ship_package
 
 BUCKETS = 1 << 16
 STEPS = 400
-POSTERIORS = "doc_id long, n_words long, posteriors array<double>"
+POSTERIORS = "doc_id long, text_key long, n_words long, posteriors array<double>"
 
 
 def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -89,22 +90,22 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 6_000) -> Class
 
 
 def posteriors(documents: DataFrame, classifier: Classifier, folder: str) -> DataFrame:
-    """``doc_id, n_words, posteriors`` of every document, stored in ``folder``."""
+    """``doc_id, text_key, n_words, posteriors`` of every document, stored in ``folder``."""
     shared = documents.sparkSession.sparkContext.broadcast((classifier.domains, classifier.weights.astype(np.float32)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use = Classifier(*shared.value)
         for batch in batches:
             row = 0
-            for rows, buckets, counts in features(batch.column(1)):
+            for rows, buckets, counts in features(batch.column(2)):
                 p = use.posteriors(rows, buckets, len(counts))
                 cuts = np.arange(0, p.size + 1, p.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(counts)), pa.array(counts.astype(np.int64)), pa.ListArray.from_arrays(pa.array(cuts), pa.array(p.ravel()))],
-                    names=["doc_id", "n_words", "posteriors"])
+                    [*[c.slice(row, len(counts)) for c in batch.columns[:2]], pa.array(counts.astype(np.int64)), pa.ListArray.from_arrays(pa.array(cuts), pa.array(p.ravel()))],
+                    names=["doc_id", "text_key", "n_words", "posteriors"])
                 row += len(counts)
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), F.col("text").cast("string").alias("text"))
     rows.mapInArrow(run, POSTERIORS).write.parquet(folder)
     return documents.sparkSession.read.schema(POSTERIORS).parquet(folder)
 
@@ -161,7 +162,8 @@ def solve(rows: DataFrame, weights: np.ndarray, accuracy: float = 1e-4) -> np.nd
 
 
 def mixing_rates(documents: DataFrame, labels: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """``doc_id, n_words, posteriors, rate`` for every row of ``documents``; ``posteriors`` maps domains to probabilities.
+    """``doc_id, text_key, n_words, posteriors, rate`` for every row of ``documents``; ``text_key`` is a
+    hash of the text and ``posteriors`` maps domains to probabilities.
 
     ``weights`` gives each domain's share of words; a domain without one should vanish. A
     document at rate 0.3 belongs into the mix with probability 0.3, one at 2 twice. Without
@@ -172,15 +174,15 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, weights: Mapping[str,
     ship_package(spark)
     classifier = train(documents, labels)
     if classifier is None:
-        return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(None).cast("long").alias("n_words"),
+        return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), F.lit(None).cast("long").alias("n_words"),
                                 F.lit(None).cast("map<string,double>").alias("posteriors"), F.lit(1.0).alias("rate"))
     rows = posteriors(documents, classifier, new_run_dir(spark, "posteriors"))
     pull = solve(rows, np.array([float(weights.get(d, 0.0)) for d in classifier.domains]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rates = _rates(_matrix(batch.column(2), len(classifier.domains)), pull)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates)], names=["doc_id", "n_words", "posteriors", "rate"])
+            rates = _rates(_matrix(batch.column(3), len(classifier.domains)), pull)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates)], names=["doc_id", "text_key", "n_words", "posteriors", "rate"])
 
     names = F.array(*[F.lit(d) for d in classifier.domains])
     return rows.mapInArrow(run, POSTERIORS + ", rate double").withColumn("posteriors", F.map_from_arrays(names, "posteriors"))

@@ -8,7 +8,7 @@ missed about five times in a million, and closer pairs far less often.
 
 How candidates become groups, without all pairs of a group:
 
-1. Documents with equal shingle sets are one node.
+1. Documents with equal shingle sets are one node, named by a hash of the set.
 2. Every node is compared with one *pivot*, the least node it often shares bands with. In a
    group of copies nearly all nodes have the same pivot, so this is linear.
 3. Only in bands that still hold nodes of different groups, nodes of different groups are
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicelake.llm.tables import computed
+from devicelake.llm.tables import DOCUMENT, computed, text_key
 from devicelake.llm.words import mixed, shingle_sets
 from devicelake.operators.graph import connected_components
 from devicelake.session import new_run_dir, ship_package
@@ -37,7 +37,7 @@ COORDINATES = BANDS * ROWS
 # 2-bit pieces of the signature in which a pair at a similarity of 0.8 differs: 36 of 240
 # on average, with a standard deviation of 5.5. More than this many rule a pair out.
 SKETCH_LIMIT = 68
-SIGNATURE = "doc_id long, n_shingles long, set_hi long, set_lo long, bands array<long>, sketch array<long>"
+SIGNATURE = "doc_id long, text_key long, n_shingles long, set_hi long, set_lo long, bands array<long>, sketch array<long>"
 
 
 def _scatter(x: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ def _signatures(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, high, low, signs = [], [], [], []
-            for s in shingle_sets(batch.column(1), shingle_words):
+            for s in shingle_sets(batch.column(2), shingle_words):
                 counts.append(len(s))
                 high.append(mixed(s).sum(dtype=np.uint64))
                 low.append(mixed(s ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64))
@@ -88,11 +88,11 @@ def _signatures(shingle_words: int):
             sketch = (two.reshape(-1, 8, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(2))).sum(axis=2, dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0), pa.array(counts, pa.int64()),
+                    batch.column(0), batch.column(1), pa.array(counts, pa.int64()),
                     pa.array(np.array(high, dtype=np.uint64).view(np.int64)), pa.array(np.array(low, dtype=np.uint64).view(np.int64)),
                     _lists(keys, BANDS), _lists(sketch, 8),
                 ],
-                names=["doc_id", "n_shingles", "set_hi", "set_lo", "bands", "sketch"],
+                names=["doc_id", "text_key", "n_shingles", "set_hi", "set_lo", "bands", "sketch"],
             )
 
     return run
@@ -146,35 +146,38 @@ def _sketch_distance() -> Column:
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
+    """``doc_id, text_key, n_shingles, component_id, kept`` for every row of ``documents``.
 
     Two documents are linked when their sets of distinct ``shingle_words``-word shingles have
     a Jaccard similarity of at least ``percent`` hundredths; ``component_id`` is the least
     ``doc_id`` reachable over links, and ``kept`` marks that document.
 
-    A null or blank text has no shingles and no links. Rows that share a ``doc_id`` are the
-    same document for the grouping and return one row each. A row without ``doc_id`` takes no part: its
-    ``component_id`` is null and it is kept. Other columns are ignored.
+    A null or blank text has no shingles and no links. Documents are told apart by ``doc_id`` and
+    ``text_key``, a hash of the text. Of several texts with the least id one is kept, and of a group
+    without any id as well; its ``component_id`` is null. Rows with both in common are the same
+    document and return one row each. Other columns are ignored.
     """
     spark = documents.sparkSession
     ship_package(spark)
     work = new_run_dir(spark, "near-dedup")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), F.col("text").cast("string").alias("text"))
     signs = _kept(texts.mapInArrow(_signatures(shingle_words), SIGNATURE), f"{work}/signatures")
 
-    # 1. One node for each distinct set: its least document.
+    # 1. One node for each distinct set, with its least document; those without an id come last.
     same = ["set_hi", "set_lo", "n_shingles"]
-    full = signs.filter("n_shingles > 0 and doc_id is not null")
-    first = full.groupBy(*same).agg(F.min("doc_id").alias("node"))
-    nodes = full.join(first.select(*[F.col(c).alias(f"_{c}") for c in same], "node"),
-                      (F.col("doc_id") == F.col("node")) & F.expr(" and ".join(f"{c} = _{c}" for c in same)))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), *DOCUMENT)
+    first = signs.filter("n_shingles > 0").groupBy(*same).agg(F.min(order).alias("least")).withColumn("node", F.xxhash64(*same))
+    picked = first.select(*[F.col(c).alias(f"_{c}") for c in same], "node", F.col("least.doc_id").alias("_id"), F.col("least.text_key").alias("_key"))
+    nodes = signs.join(picked, F.expr(" and ".join(f"{c} = _{c}" for c in same)) & (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     rows = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("_last")).filter("head < _last")
     members = _kept(rows.join(shared.drop("_last"), "band").distinct(), f"{work}/members")
 
     # Full sets of the nodes that share a band with another.
-    needed = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    needed = members.select("node").distinct()
+    place = [F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key"]
+    held = first.join(needed, "node", "left_semi").select("node", "least.*").select("node", *place)
+    sets = texts.select(*place, "text").join(held, ["id", "text_key"]).dropDuplicates(["id", "text_key"]).select("node", "text")
     sets = _kept(sets.mapInArrow(_sets(shingle_words), "node long, shingles array<long>"), f"{work}/sets")
 
     # 2. Each node against its pivot.
@@ -187,8 +190,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     # 3. Nodes of different groups that still share a band.
     at_pivot = tried.select(F.col("a").alias("node"), F.col("b").alias("pivot"), F.col("n_b").alias("n_pivot"), "lacks", "adds")
-    state = needed.select(F.col("doc_id").alias("node")).join(groups, "node", "left").join(at_pivot, "node", "left") \
-        .join(nodes.select("node", "sketch"), "node").withColumn("component", F.coalesce("component", "node"))
+    state = needed.join(groups, "node", "left").join(at_pivot, "node", "left") \
+        .join(nodes.select("node", "sketch").dropDuplicates(["node"]), "node").withColumn("component", F.coalesce("component", "node"))
     placed = members.select("band", "node", "n").join(state, "node")
     open_bands = placed.groupBy("band").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).filter("_x < _y").select("band")
     placed = _kept(placed.join(open_bands, "band"), f"{work}/open")
@@ -212,8 +215,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     final = groups.unionByName(joined.select(F.col("component").alias("node"), "component")).distinct() \
         .join(joined, "component", "left").groupBy("node").agg(F.min(F.coalesce("_joined", "component")).alias("component"))
 
-    # Back to documents: by set, then by node.
-    out = signs.select("doc_id", *same).join(first, same, "left").join(final, "node", "left")
-    component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node")), "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    # Back to documents: the least one of every component, by node and then by set.
+    final = _kept(final, f"{work}/final")
+    heads = first.select("node", "least").join(final, "node").groupBy("component").agg(F.min("least").alias("head"))
+    placed = first.join(final.join(heads, "component").select("node", "head"), "node", "left").select(*same, F.coalesce("head", "least").alias("head"))
+    out = signs.select(*DOCUMENT, *same).join(placed, same, "left")
+    return out.select(*DOCUMENT, "n_shingles", F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
+                      F.coalesce(order == F.col("head"), F.lit(True)).alias("kept"))

@@ -31,7 +31,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents by two-word shingles, one row per document."""
-    return near_duplicates(table(spark, folder, "documents"), shingle_words=2)
+    return near_duplicates(table(spark, folder, "documents"), shingle_words=2).drop("text_key")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def domain_labels(labels: DataFrame) -> DataFrame:
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its domain probabilities and the rate at which it enters the mix."""
-    return mixing_rates(table(spark, folder, "documents"), domain_labels(table(spark, folder, "labels")), DOMAIN_WEIGHTS)
+    return mixing_rates(table(spark, folder, "documents"), domain_labels(table(spark, folder, "labels")), DOMAIN_WEIGHTS).drop("text_key")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
