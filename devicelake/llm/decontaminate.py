@@ -22,6 +22,8 @@ from devicelake.session import new_run_dir
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A table of distinct benchmark words is broadcast up to this many rows.
 BROADCAST_TERMS = 200_000
+# A proximity match looks up so many words of an item, if it has them; longer items more.
+NEAR_TERMS = 5
 
 
 def word_list(text: Column) -> Column:
@@ -38,8 +40,11 @@ def build_index(texts: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
 
 
 def rarest_terms(items: DataFrame, postings: DataFrame, window: int, lookups: int) -> DataFrame:
-    """``item, place, term``: for every window of an item the ``lookups`` words with the
-    fewest postings. Windows with a word that no document has are left out."""
+    """``item, place, term, exact, near``: the words to look up, those with the fewest postings.
+
+    ``exact`` marks ``lookups`` words for every window of an item; windows with a word that no
+    document has are left out. ``near`` marks as many words for each ``window`` words of the whole
+    item, ``NEAR_TERMS`` at least, among those that documents have."""
     found = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     counted = items.select("item", F.size("words").alias("n"), F.posexplode("words").alias("place", "term")).join(found, "term", "left")
     rows = counted.groupBy("item", "n").agg(F.array_sort(F.collect_list(F.struct("place", "term", "df"))).alias("words"))
@@ -48,7 +53,11 @@ def rarest_terms(items: DataFrame, postings: DataFrame, window: int, lookups: in
                                                         lambda s: F.slice("words", s + 1, F.col("w")))).alias("in"))
     windows = windows.filter(~F.exists("in", lambda x: x["df"].isNull()))
     first = F.slice(F.array_sort(F.transform("in", lambda x: F.struct(x["df"], x["place"], x["term"]))), 1, lookups)
-    return windows.select("item", F.explode(first).alias("t")).select("item", "t.place", "t.term").distinct()
+    exact = windows.select("item", F.explode(first).alias("t"), F.lit(True).alias("exact"), F.lit(False).alias("near"))
+    known = F.array_sort(F.transform(F.filter("words", lambda x: x["df"].isNotNull()), lambda x: F.struct(x["df"], x["place"], x["term"])))
+    wanted = F.greatest(F.lit(NEAR_TERMS), F.ceil(F.col("n") * lookups / window).cast("int"))
+    near = rows.select("item", F.explode(F.slice(known, F.lit(1), wanted)).alias("t"), F.lit(False).alias("exact"), F.lit(True).alias("near"))
+    return exact.unionByName(near).groupBy("item", "t.place", "t.term").agg(F.max("exact").alias("exact"), F.max("near").alias("near"))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, lookups: int = 2,
@@ -59,8 +68,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     * ``n_words``; ``n_hit``: words inside an occurrence of a window, that is ``window``
       consecutive words of an item (all words of a shorter item);
     * ``item_ids``: sorted ids, as text, of the items with occurring windows;
-    * ``near_item_ids``: items of which at least ``near_share`` of the looked-up words, three at least, stand
-      close to their places, give or take ``slack`` words (proximity matches, exact ones included).
+    * ``near_item_ids``: items of which at least ``near_share`` of the rarest words, three at least, stand
+      close to their places, give or take ``slack`` words (proximity matches), and those of ``item_ids``.
+      Of items with less than five words, ``near_share`` of all words is enough.
 
     A null or empty text has no words. A benchmark item without an id counts under the id
     ``''``. Repeated rows are reported one by one; other columns are ignored.
@@ -75,17 +85,19 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
 
     rare = rarest_terms(items, postings, window, lookups).checkpoint()
     hits = join_bounded(postings, rare, ["term"], BROADCAST_TERMS).select(
-        "item", "doc_id", "text_key", "place", (F.col("pos") - F.col("place")).alias("shift"))
+        "item", "doc_id", "text_key", "place", "exact", "near", (F.col("pos") - F.col("place")).alias("shift"))
     # A single pass gathers, per item and stretch of the document, which words stand at which shift.
     stretch = F.explode(F.array(F.floor(F.col("shift") / (2 * slack)) * 2, F.floor((F.col("shift") + slack) / (2 * slack)) * 2 + 1))
-    aligned = hits.groupBy("item", "doc_id", "text_key", "shift").agg(F.collect_set("place").alias("places"))
+    aligned = hits.groupBy("item", "doc_id", "text_key", "shift").agg(
+        F.collect_set(F.when(F.col("exact"), F.col("place"))).alias("places"), F.collect_set(F.when(F.col("near"), F.col("place"))).alias("near_places"))
     sizes = items.select("item", "item_id", "words", F.least(F.lit(window), F.size("words")).alias("w"))
     exact = join_bounded(aligned, sizes, ["item"], BROADCAST_TERMS).filter(F.size("places") >= F.least(F.lit(lookups), "w"))
     exact = exact.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("shift", "item_id", "words", "w")).alias("aligned"))
-    wanted = rare.groupBy("item").agg(F.greatest(F.lit(3), F.ceil(F.count(F.lit(1)) * near_share)).alias("least"))
-    near = aligned.select("item", "doc_id", "text_key", "places", stretch.alias("cell")).groupBy("item", "doc_id", "text_key", "cell").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
-    near = join_bounded(near, wanted.join(items.select("item", "item_id"), "item"), ["item"], BROADCAST_TERMS).filter("found >= least")
+    wanted = rare.filter("near").groupBy("item").agg(F.count(F.lit(1)).alias("looked_up")).join(items.select("item", "item_id", F.size("words").alias("n")), "item")
+    least = F.greatest(F.ceil(F.col("looked_up") * near_share), F.least(F.lit(3), F.ceil(F.col("n") * near_share)))
+    near = aligned.filter(F.size("near_places") > 0).select("item", "doc_id", "text_key", "near_places", stretch.alias("cell")).groupBy("item", "doc_id", "text_key", "cell").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("near_places")))).alias("found"))
+    near = join_bounded(near, wanted.select("item", "item_id", least.alias("least")), ["item"], BROADCAST_TERMS).filter("found >= least")
     near = near.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("item_id")).alias("near_item_ids"))
 
     found = attach(attach(texts, exact, ["doc_id", "text_key"]), near, ["doc_id", "text_key"])
@@ -105,9 +117,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     spans = F.filter(F.transform("aligned", occurrences), lambda x: F.size(x["at"]) > 0)
     found = computed(found, n_words=F.size("words").cast("long"), spans=F.when(F.col("aligned").isNotNull(), spans))
     none = F.array().cast("array<string>")
+    item_ids = F.coalesce(F.array_sort(F.array_distinct(F.transform("spans", lambda x: x["item_id"]))), none)
     return found.select(
         "doc_id", "text_key", "n_words",
         F.coalesce(F.size(F.array_distinct(F.flatten(F.transform("spans", lambda x: x["at"])))).cast("long"), F.lit(0)).alias("n_hit"),
-        F.coalesce(F.array_sort(F.array_distinct(F.transform("spans", lambda x: x["item_id"]))), none).alias("item_ids"),
-        F.coalesce("near_item_ids", none).alias("near_item_ids"),
+        item_ids.alias("item_ids"), F.array_sort(F.array_union(F.coalesce("near_item_ids", none), item_ids)).alias("near_item_ids"),
     ).withColumn("n_hit", F.greatest("n_hit", F.lit(0)))
