@@ -4,7 +4,8 @@ Two fixed permutations of the 32-bit integers give a whole signature: the first
 document's shingles, the second, circularly shifted by one more place for each coordinate,
 ranks them; a coordinate is the least rank. Coordinates are cut into bands, and documents
 that agree on a band are candidates. With 40 bands of 6, a pair at a similarity of 0.8 is
-missed about five times in a million, and closer pairs far less often.
+missed about five times in a million, and closer pairs far less often. Lower similarities get
+more and shorter bands, so that they are missed no more often.
 
 How candidates become groups, without all pairs of a group:
 
@@ -32,14 +33,22 @@ from devicelake.llm.words import mixed, shingle_sets
 from devicelake.operators.graph import connected_components
 from devicelake.session import new_run_dir, ship_package
 
-BANDS, ROWS = 40, 6
-COORDINATES = BANDS * ROWS
-# 2-bit pieces of the signature in which a pair at a similarity of 0.8 differs: 36 of 240
-# on average, with a standard deviation of 5.5. More than this many rule a pair out.
-SKETCH_LIMIT = 68
+COORDINATES = 240
 SIGNATURE = "doc_id long, text_key long, n_shingles long, set_hi long, set_lo long, bands array<long>, sketch array<long>"
 
 
+def limits(percent: int) -> tuple[int, int]:
+    """Coordinates in a band, and the most 2-bit pieces of two signatures that may differ, for pairs
+    at a similarity of ``percent`` hundredths. At 80, 36 of 240 pieces differ on average, with a
+    standard deviation of 5.5, and more than 68 rule a pair out."""
+    if not 5 <= percent <= 100:
+        raise ValueError("percent must be from 5 to 100: signatures don't find pairs less similar")
+    alike = min(percent, 80) / 100
+    rows = next(r for r in (6, 5, 4, 3, 2, 1) if (1 - alike**r) ** (COORDINATES // r) < 6e-6)
+    differ = 0.75 * (1 - alike)
+    return rows, int(COORDINATES * differ + 5.8 * (COORDINATES * differ * (1 - differ)) ** 0.5)
+
+
 def _scatter(x: np.ndarray) -> np.ndarray:
     """The first permutation: a bijection of the 32-bit integers."""
     x = (x ^ (x >> np.uint32(16))) * np.uint32(0x7FEB352D)
@@ -70,7 +79,9 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _signatures(shingle_words: int):
+def _signatures(shingle_words: int, band_rows: int):
+    bands = COORDINATES // band_rows
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, high, low, signs = [], [], [], []
@@ -80,9 +91,9 @@ def _signatures(shingle_words: int):
                 low.append(mixed(s ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64))
                 signs.append(signature(s) if len(s) else np.zeros(COORDINATES, dtype=np.uint32))
             signs = np.array(signs, dtype=np.uint64).reshape(-1, COORDINATES)
-            keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(signs), 1))
-            for r in range(ROWS):
-                keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + signs[:, r::ROWS])
+            keys = np.tile(np.arange(bands, dtype=np.uint64), (len(signs), 1))
+            for r in range(band_rows):
+                keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + signs[:, r::band_rows])
             two = np.zeros((len(signs), 256), dtype=np.uint64)
             two[:, :COORDINATES] = signs & np.uint64(3)
             sketch = (two.reshape(-1, 8, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(2))).sum(axis=2, dtype=np.uint64)
@@ -90,7 +101,7 @@ def _signatures(shingle_words: int):
                 [
                     batch.column(0), batch.column(1), pa.array(counts, pa.int64()),
                     pa.array(np.array(high, dtype=np.uint64).view(np.int64)), pa.array(np.array(low, dtype=np.uint64).view(np.int64)),
-                    _lists(keys, BANDS), _lists(sketch, 8),
+                    _lists(keys, bands), _lists(sketch, 8),
                 ],
                 names=["doc_id", "text_key", "n_shingles", "set_hi", "set_lo", "bands", "sketch"],
             )
@@ -157,11 +168,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     without any id as well; its ``component_id`` is null. Rows with both in common are the same
     document and return one row each. Other columns are ignored.
     """
+    band_rows, most_different = limits(percent)
     spark = documents.sparkSession
     ship_package(spark)
     work = new_run_dir(spark, "near-dedup")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), F.col("text").cast("string").alias("text"))
-    signs = _kept(texts.mapInArrow(_signatures(shingle_words), SIGNATURE), f"{work}/signatures")
+    signs = _kept(texts.mapInArrow(_signatures(shingle_words, band_rows), SIGNATURE), f"{work}/signatures")
 
     # 1. One node for each distinct set, with its least document; those without an id come last.
     same = ["set_hi", "set_lo", "n_shingles"]
@@ -201,7 +213,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     overlap = F.col("n_pivot_a") - F.size("lacks_a") - F.size("lacks_b") + F.size(F.array_intersect("lacks_a", "lacks_b")) \
         + F.size(F.array_intersect("adds_a", "adds_b"))
     size_a, size_b = (F.col(f"n_pivot_{x}") - F.size(f"lacks_{x}") + F.size(f"adds_{x}") for x in "ab")
-    possible = _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent) & (_sketch_distance() <= SKETCH_LIMIT)
+    possible = _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent) & (_sketch_distance() <= most_different)
     cross = one.join(two, "band").filter(
         (F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b"))
         & F.when(same_pivot, _similar(overlap, size_a, size_b, percent)).otherwise(possible)
