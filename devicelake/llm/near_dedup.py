@@ -12,9 +12,11 @@ How candidates become groups, without all pairs of a group:
 1. Documents with equal shingle sets are one node, named by a hash of the set.
 2. Every node is compared with one *pivot*, the least node it often shares bands with. In a
    group of copies nearly all nodes have the same pivot, so this is linear.
-3. Only in bands that still hold nodes of different groups, nodes of different groups are
-   compared. Nodes with the same pivot have kept how they differ from it, which gives their
-   exact overlap on the spot; others go through a 2-bit sketch of their signatures first.
+3. In bands that still hold nodes of different groups, every node is compared with a few heads
+   of the band, which is linear as well, and unites nearly all that belong together. Only nodes
+   then left outside their band's largest group are compared with the rest of the band. Nodes
+   with the same pivot have kept how they differ from it, which gives their exact overlap on the
+   spot; others go through a 2-bit sketch of their signatures first.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -133,15 +135,14 @@ def _kept(rows: DataFrame, folder: str) -> DataFrame:
 
 def _overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b, ...) with the set sizes ``n_a`` and ``n_b``, and ``shared``, the
-    number of shingles that both hold. If ``b`` shares half of its shingles, ``lacks`` and
-    ``adds`` tell how ``a`` differs from it."""
+    number of shingles that both hold. If ``b`` shares half of its shingles, ``differs``
+    lists those that only one of them holds."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
     both = pairs.join(one, "a").join(two, "b")
     both = computed(both, n_a=F.size("_a"), n_b=F.size("_b"), shared=F.size(F.array_intersect("_a", "_b")))
-    close = 2 * F.col("shared") >= F.col("n_b")
-    return both.select(*pairs.columns, "n_a", "n_b", "shared", F.when(close, F.array_except("_b", "_a")).alias("lacks"),
-                       F.when(close, F.array_except("_a", "_b")).alias("adds"))
+    differs = F.concat(F.array_except("_b", "_a"), F.array_except("_a", "_b"))
+    return both.select(*pairs.columns, "n_a", "n_b", "shared", F.when(2 * F.col("shared") >= F.col("n_b"), differs).alias("differs"))
 
 
 def _similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
@@ -149,11 +150,54 @@ def _similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
 
 
 def _sketch_distance() -> Column:
-    total = F.lit(0)
-    for k in range(8):
-        x = F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])
-        total = total + F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    return total
+    def differing(a: Column, b: Column) -> Column:
+        x = a.bitwiseXOR(b)
+        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+    return F.aggregate(F.zip_with("sketch_a", "sketch_b", differing), F.lit(0), lambda total, x: total + x)
+
+
+# What a node takes to its bands; ``differs`` holds the shingles that only the node or only its pivot
+# has, and ``common`` counts those that both have. Without a pivot close to it, the three are null.
+CARRIED = ["node", "component", "n", "sketch", "pivot", "n_pivot", "common", "differs"]
+# Each constant orders node hashes in its own way, and its least node of a band is one of the band's heads.
+HEAD_ORDERS = [k * 0x1E3779B97F4A7C15 & 0x7FFFFFFFFFFFFFFF for k in range(1, 9)]
+PART_NODES = 2000
+
+
+def _side(rows: DataFrame, end: str, *keys: str) -> DataFrame:
+    return rows.select(*keys, *[F.col(c).alias(f"{c}_{end}") for c in CARRIED])
+
+
+def _with_heads(placed: DataFrame) -> DataFrame:
+    """Every node of a band beside each of the band's heads, of which there are at most eight."""
+    heads = placed.groupBy("band").agg(*[F.min(F.col("node").bitwiseXOR(F.lit(k))).bitwiseXOR(F.lit(k)).alias(f"_{i}") for i, k in enumerate(HEAD_ORDERS)])
+    heads = heads.select("band", F.explode(F.array_distinct(F.array(*[f"_{i}" for i in range(len(HEAD_ORDERS))]))).alias("node"))
+    return _side(placed, "a", "band").join(_side(placed.join(heads, ["band", "node"]), "b", "band"), "band").filter("component_a != component_b")
+
+
+def _with_outsiders(placed: DataFrame) -> DataFrame:
+    """Every node outside the band's largest group beside the band's nodes of other groups. A large
+    band is split into parts, which meet all of its outsiders in tasks of their own."""
+    groups = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("_c"))
+    groups = groups.groupBy("band").agg(F.max_by("component", F.struct("_c", "component")).alias("main"), F.ceil(F.sum("_c") / PART_NODES).cast("int").alias("parts"))
+    placed = placed.join(groups, "band")
+    outside = placed.filter("component != main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    split = placed.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    pairs = _side(outside, "a", "band", "part").join(_side(split, "b", "band", "part", "main"), ["band", "part"])
+    return pairs.filter("component_a != component_b and (component_b = main or node_a < node_b)")
+
+
+def _possible_links(pairs: DataFrame, percent: int, most_different: int) -> DataFrame:
+    """``a, b, component_a, component_b, sure`` for pairs that are linked (``sure``) or may be. Two nodes
+    that know how they differ from one pivot have an exact overlap; others are told by their sketches."""
+    same_pivot = F.coalesce(F.col("pivot_a") == F.col("pivot_b"), F.lit(False))
+    # Both have common_a + common_b - n_pivot shingles at least, and one more for each difference from the pivot that they share.
+    needed = percent * (F.col("n_a") + F.col("n_b")) / (100 + percent) - (F.col("common_a") + F.col("common_b") - F.col("n_pivot_a")) - 1e-6
+    linked = (needed <= F.least(F.size("differs_a"), F.size("differs_b"))) & (F.size(F.array_intersect("differs_a", "differs_b")) >= needed)
+    possible = _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent) & (_sketch_distance() <= most_different)
+    found = pairs.filter(F.when(same_pivot, linked).otherwise(possible))
+    return found.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "component_a", "component_b", same_pivot.alias("sure")).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -200,37 +244,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links = tried.filter(linked).select("a", "b")
     groups = _kept(connected_components(links, "a", "b"), f"{work}/groups")
 
-    # 3. Nodes of different groups that still share a band.
-    at_pivot = tried.select(F.col("a").alias("node"), F.col("b").alias("pivot"), F.col("n_b").alias("n_pivot"), "lacks", "adds")
-    state = needed.join(groups, "node", "left").join(at_pivot, "node", "left") \
-        .join(nodes.select("node", "sketch").dropDuplicates(["node"]), "node").withColumn("component", F.coalesce("component", "node"))
-    placed = members.select("band", "node", "n").join(state, "node")
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).filter("_x < _y").select("band")
-    placed = _kept(placed.join(open_bands, "band"), f"{work}/open")
-    carried = ["node", "component", "n", "pivot", "n_pivot", "lacks", "adds", "sketch"]
-    one, two = (placed.select("band", *[F.col(c).alias(f"{c}_{x}") for c in carried]) for x in "ab")
-    same_pivot = F.coalesce((F.col("pivot_a") == F.col("pivot_b")) & F.col("lacks_a").isNotNull() & F.col("lacks_b").isNotNull(), F.lit(False))
-    overlap = F.col("n_pivot_a") - F.size("lacks_a") - F.size("lacks_b") + F.size(F.array_intersect("lacks_a", "lacks_b")) \
-        + F.size(F.array_intersect("adds_a", "adds_b"))
-    size_a, size_b = (F.col(f"n_pivot_{x}") - F.size(f"lacks_{x}") + F.size(f"adds_{x}") for x in "ab")
-    possible = _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent) & (_sketch_distance() <= most_different)
-    cross = one.join(two, "band").filter(
-        (F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b"))
-        & F.when(same_pivot, _similar(overlap, size_a, size_b, percent)).otherwise(possible)
-    )
-    cross = cross.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "component_a", "component_b", same_pivot.alias("sure"))
-    cross = _kept(cross.distinct(), f"{work}/cross")
-    ends = ["component_a", "component_b"]
-    more = _overlap(cross.filter("not sure"), sets).filter(linked).select(*ends).unionByName(cross.filter("sure").select(*ends))
-    joined = connected_components(more, "component_a", "component_b")
-    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("_joined"))
-    final = groups.unionByName(joined.select(F.col("component").alias("node"), "component")).distinct() \
-        .join(joined, "component", "left").groupBy("node").agg(F.min(F.coalesce("_joined", "component")).alias("component"))
-
+    # 3. Nodes of different groups that still share a band: first against some heads of the band,
+    # which unites nearly all that belong together, then those left outside against the rest.
+    at_pivot = tried.filter("differs is not null").select(F.col("a").alias("node"), F.col("b").alias("pivot"), F.col("n_b").alias("n_pivot"), F.col("shared").alias("common"), "differs")
+    details = nodes.select("node", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["node"]).join(needed, "node").join(at_pivot, "node", "left")
+    details = _kept(details, f"{work}/details")
+    state = needed.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    for step, pairs_of in enumerate((_with_heads, _with_outsiders)):
+        placed = members.select("band", "node").join(state, "node")
+        open_bands = placed.groupBy("band").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).filter("_x < _y").select("band")
+        placed = _kept(placed.join(open_bands, "band").join(details, "node"), f"{work}/open-{step}")
+        cross = _kept(_possible_links(pairs_of(placed), percent, most_different), f"{work}/cross-{step}")
+        ends = ["component_a", "component_b"]
+        more = _overlap(cross.filter("not sure"), sets).filter(linked).select(*ends).unionByName(cross.filter("sure").select(*ends))
+        joined = connected_components(more, *ends).select(F.col("node").alias("component"), F.col("component").alias("_joined"))
+        state = _kept(state.join(joined, "component", "left").select("node", F.coalesce("_joined", "component").alias("component")), f"{work}/state-{step}")
     # Back to documents: the least one of every component, by node and then by set.
-    final = _kept(final, f"{work}/final")
-    heads = first.select("node", "least").join(final, "node").groupBy("component").agg(F.min("least").alias("head"))
-    placed = first.join(final.join(heads, "component").select("node", "head"), "node", "left").select(*same, F.coalesce("head", "least").alias("head"))
+    heads = first.select("node", "least").join(state, "node").groupBy("component").agg(F.min("least").alias("head"))
+    placed = first.join(state.join(heads, "component").select("node", "head"), "node", "left").select(*same, F.coalesce("head", "least").alias("head"))
     out = signs.select(*DOCUMENT, *same).join(placed, same, "left")
     return out.select(*DOCUMENT, "n_shingles", F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
                       F.coalesce(order == F.col("head"), F.lit(True)).alias("kept"))
