@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicelake.llm.decontaminate import contamination
+from devicelake.llm.lexical_search import search
 from devicelake.llm.line_dedup import without_repeated_lines
 from devicelake.llm.mixing import mixing_rates
 from devicelake.llm.near_dedup import near_duplicates
 from devicelake.llm.pseudonyms import pseudonymise
 from devicelake.llm.quality_rules import judged
 from devicelake.llm.secret_scan import BASE_RULES, find_secrets
+from devicelake.llm.target_sampling import resampled
 from devicelake.llm.token_records import record_digests, write_records
+from devicelake.llm.toxicity import toxicity, toxicity_model
 from devicelake.llm.warc import normalise, read_pages, with_revisits, write_archives
 from devicelake.session import new_run_dir
 from devicelake.sources.tables import table_path
@@ -101,3 +104,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     work = new_run_dir(spark, "archives")
     whole = write_archives(with_revisits(table(spark, folder, "pages")), work)
     return read_pages(normalise(whole, work))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, by a model that never saw the labels of a fifth of them."""
+    documents, held_out = table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity_model(documents, table(spark, folder, "labels").filter(~held_out))
+    return toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are spread like those of the benchmark."""
+    found = resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark")).select("item_id", "rank", "doc_id", "score")

@@ -13,8 +13,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C13)
@@ -50,23 +50,30 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def word_hashes(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the index of the first word of each text (with the end)."""
+def word_hashes(raw: np.ndarray, starts: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the index of the first word of each text (with the end).
+    ``between`` marks the bytes that separate words."""
+    hashes, first, _ = located_words(raw, starts, between)
+    return hashes, first
+
+
+def located_words(raw: np.ndarray, starts: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What :func:`word_hashes` returns, and the place of each word's first byte."""
     low = _LOWER[raw]
-    inside = ~_SPACE[low]
+    inside = ~between[low]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = starts[:-1][starts[:-1] < starts[1:]]
     first[edges] = inside[edges]
     at = np.flatnonzero(first)
     if not len(at):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(starts), dtype=np.int64)
+        return np.zeros(0, dtype=np.uint64), np.zeros(len(starts), dtype=np.int64), at
     gaps = np.diff(at, append=len(raw))
     power = np.cumprod(np.full(int(gaps.max()), _FACTOR, dtype=np.uint64))
     place = np.arange(at[0], len(raw)) - np.repeat(at, gaps)
     value = _BYTE[low[at[0] :]] * power[place]
     value[~inside[at[0] :]] = 0
-    return mixed(np.add.reduceat(value, at - at[0])), np.searchsorted(at, starts)
+    return mixed(np.add.reduceat(value, at - at[0])), np.searchsorted(at, starts), at
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
