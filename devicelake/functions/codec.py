@@ -122,20 +122,26 @@ def decode_lenient(text: Column) -> Column:
     patterns: ``"..."`` is a string, ``{...}`` an object, digits an integer literal.
     """
     parsed = _parse(text, LENIENT_JSON)
-    return bind(parsed, lambda v: bind(_lenient_texts(v), lambda p: _lenient_fields(text, p)))
+    return bind(parsed, lambda v: bind(_lenient_texts(text, v), lambda p: _lenient_fields(text, p)))
 
 
-def _lenient_texts(v: Column) -> Column:
+def _number_text(text: Column, field: Column) -> Column:
+    """A field's JSON text. ``12.0`` would be printed as ``12``, but is no integer literal."""
+    whole_fraction = text.contains(".0") & _vtype(field).startswith("DECIMAL")
+    return F.when(whole_fraction, F.lit("fraction")).otherwise(F.to_json(field))
+
+
+def _lenient_texts(text: Column, v: Column) -> Column:
     """Whether the value is an object, the raw device id, and each field's JSON text."""
     return F.struct(
         _is_object(v).alias("obj"),
         _sub(v, "$.deviceId").alias("dev"),
         F.to_json(_sub(v, "$.deviceId")).alias("dev_js"),
-        F.to_json(_sub(v, "$.temperature")).alias("temp_js"),
+        _number_text(text, _sub(v, "$.temperature")).alias("temp_js"),
         F.to_json(_sub(v, "$.location")).alias("loc_js"),
-        F.to_json(_sub(v, "$.location.latitude")).alias("lat_js"),
-        F.to_json(_sub(v, "$.location.longitude")).alias("lon_js"),
-        F.to_json(_sub(v, "$.time")).alias("time_js"),
+        _number_text(text, _sub(v, "$.location.latitude")).alias("lat_js"),
+        _number_text(text, _sub(v, "$.location.longitude")).alias("lon_js"),
+        _number_text(text, _sub(v, "$.time")).alias("time_js"),
     )
 
 
@@ -207,16 +213,19 @@ _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 def _coordinate_text(text: Column, v: Column, name: str) -> Column:
     """A coordinate's text: string contents, or a number exactly as written.
 
-    A parsed number keeps only its value, so the literal is taken from the message
-    text; it is used only when it reads as the same number as the parsed value,
-    otherwise the value's own text is kept.
+    A parsed number keeps only its value. So the message is parsed once more with the numbers of
+    all fields of that name in quotes, and the text is taken from the same place. Should the quotes
+    fall inside a string and spoil the message, the value's own text is kept.
     """
-    written = F.regexp_extract(text, rf"""["']?{name}["']?\s*:\s*({_NUMBER})""", 1)
+    named = rf"""(?<![\\\w])(["']?{name}["']?\s*:\s*)({_NUMBER})(?=\s*[,}}/])"""
+    quoted = F.regexp_replace(text, named, '$1"$2"')
+    written = F.try_variant_get(_parse(quoted, LENIENT_JSON), f"$.data.location.{name}", "string")
     is_number = F.coalesce(
         _vtype(v).startswith("DECIMAL") | _vtype(v).isin("BIGINT", "DOUBLE", "FLOAT"), F.lit(False)
     )
-    same = (written != "") & (written.try_cast("double") == F.try_variant_get(v, "$", "double"))
-    return F.when(is_number & same, written).otherwise(_json_value_text(v))
+    plain = _json_value_text(v)
+    exact = bind(written, lambda w: F.when(w.try_cast("double") == F.try_variant_get(v, "$", "double"), w).otherwise(plain))
+    return F.when(is_number, exact).otherwise(plain)
 
 
 def decode_envelope(text: Column) -> Column:
@@ -307,7 +316,7 @@ def with_lenient(df: DataFrame, text: str, out: str = "m") -> DataFrame:
     names = ("obj", "dev", "dev_js", "temp_js", "loc_js", "lat_js", "lon_js", "time_js")
     wrapped = df.select("*", _parse_wrapped(F.col(text), LENIENT_JSON).alias("_a"))
     parsed = wrapped.select(*cols, _single(F.col("_a")).alias("_v"))
-    texts = _lenient_texts(F.col("_v"))
+    texts = _lenient_texts(F.col(text), F.col("_v"))
     fields = parsed.select(*cols, F.inline(F.array(F.struct(*[texts[n].alias(f"_{n}") for n in names]))))
     p = F.struct(*[F.col(f"_{n}").alias(n) for n in names])
     return fields.select(*cols, _lenient_fields(F.col(text), p).alias(out))

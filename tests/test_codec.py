@@ -1,10 +1,12 @@
 """Decoders, encoder and text cells on hand-built odd inputs, checked against the
 row-at-a-time versions in brute.py and against fixed expectations."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from devicelake.functions.codec import decode_envelope, decode_lenient, decode_typed, encode_reading
+from devicelake.functions.codec import decode_envelope, decode_lenient, decode_typed, encode_reading, with_lenient
 from devicelake.functions.text import cell_int, counted_second, local_text, offset_text, utc_text
+from devicelake.session import prepare
 
 import brute
 
@@ -172,3 +174,38 @@ def test_staged_decode_equals_column_decode(spark):
     accepted = with_lenient(df, "t", "d").filter(F.col("d.reason").isNull())
     plan = accepted._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+@pytest.mark.parametrize(("location", "expected"), [
+    ('{"latitude": 52.50, "longitude": -1.50e1}', ("52.50", "-1.50e1")),
+    ('{"latitude": "52.500", "longitude": 7}', ("52.500", "7")),
+    ('{"longitude": 1.10, "latitude": 2.0, "latitude": 3.00}', ("3.00", "1.10")),
+    ("{latitude: 4.10, 'longitude': 5.0 /* east */}", ("4.10", "5.0")),
+])
+def test_coordinates_are_taken_as_written_from_their_own_place(spark, location, expected):
+    other = '"latitude": 52.5, "near": {"latitude": 52.500, "longitude": -15, "location": {"latitude": 3}}'
+    text = f'{{{other}, "data": {{{other}, "deviceId": "d", "location": {location}, {other}}}, "longitude": 5}}'
+    prepare(spark)
+    m = spark.createDataFrame([(text,)], "t string").select(decode_envelope(F.col("t")).alias("m")).first().m
+    assert (m.reason, m.latitude, m.longitude) == (None, *expected)
+
+
+def test_numbers_quoted_inside_strings_do_not_spoil_a_message(spark):
+    text = """{"data": {"deviceId": "d", "note": "'latitude': 5, x", "location": {"latitude": 1.5, "longitude": 2.50}}}"""
+    prepare(spark)
+    m = spark.createDataFrame([(text,)], "t string").select(decode_envelope(F.col("t")).alias("m")).first().m
+    assert (m.reason, m.latitude, m.longitude) == (None, "1.5", "2.50")
+
+
+@pytest.mark.parametrize("field", ["temperature", "time", "latitude"])
+def test_a_fraction_is_no_integer_for_any_decoder(spark, field):
+    values = {"temperature": "12", "time": "5", "latitude": "7"} | {field: "12.0"}
+    place = f'"location": {{"latitude": {values["latitude"]}}}'
+    flat = f'{{"deviceId": "d", "temperature": {values["temperature"]}, "time": {values["time"]}, {place}}}'
+    prepare(spark)
+    rows = spark.createDataFrame([(flat, f'{{"data": {flat}}}')], "t string, w string")
+    typed, wrapped = rows.select(decode_typed(F.col("t")), decode_envelope(F.col("w"))).first()
+    assert with_lenient(rows.select("t"), "t").first().m.reason == "bad_number"
+    assert rows.select(decode_lenient(F.col("t"))["reason"]).first()[0] == "bad_number"
+    assert typed[field] is None
+    assert wrapped.reason == ("bad_number" if field != "latitude" else None)
