@@ -301,6 +301,17 @@ def encode_reading(
     )
 
 
+def encode_wrapped(device_id: Column, temperature: Column, latitude: Column, longitude: Column, time: Column) -> Column:
+    """Compact JSON of a reading in the documented wrapped format, from the cells the ingest stores.
+
+    ``{"data":{"deviceId":..,"temperature":..,"location":{"latitude":"..","longitude":".."},"time":".."}}``;
+    a coordinate whose cell is the text ``null`` is left out of ``location``.
+    """
+    location = F.struct(F.nullif(latitude, F.lit("null")).alias("latitude"), F.nullif(longitude, F.lit("null")).alias("longitude"))
+    reading = F.struct(device_id.alias("deviceId"), temperature.alias("temperature"), location.alias("location"), time.cast("string").alias("time"))
+    return F.to_json(F.struct(reading.alias("data")))
+
+
 def with_lenient(df: DataFrame, text: str, out: str = "m") -> DataFrame:
     """``df`` plus column ``out``: :func:`decode_lenient` of column ``text``.
 

@@ -53,6 +53,13 @@ def daily_max_per_device(rows: DataFrame) -> DataFrame:
     )
 
 
+def report_per_device_and_day(rows: DataFrame) -> DataFrame:
+    """Data points and highest temperature per device and day of the stored time text."""
+    return rows.groupBy("deviceId", F.substring("time", 1, 10).alias("given_day")).agg(
+        F.count(F.lit(1)).alias("data_points"), F.max(cell_int(F.col("temperature"))).alias("max_temperature")
+    )
+
+
 def max_on_day_per_device(rows: DataFrame, day: str) -> DataFrame:
     """Highest temperature per device on one day (time text starting with ``day``).
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from devicelake.functions.codec import decode_envelope, decode_typed, with_lenient
 from devicelake.functions.entity import envelope_stored_columns, stored_columns
-from devicelake.functions.text import utf8_text
+from devicelake.functions.text import rowkey_second, utf8_text
 from devicelake.session import prepare
 from devicelake.sources.tables import STORED_COLUMNS
 
@@ -113,6 +113,29 @@ def latest_writes(base: DataFrame | None, writes: DataFrame, order: Sequence[str
     return latest_per_key(new, ["rowkey"], [_SOURCE, *order]).select(*STORED_COLUMNS, *order)
 
 
+UUID_TEXT = r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
+
+
+def merged_spellings(rows: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+    """Stored rows (with their record order, null for rows that no message wrote) after upper-case
+    and padded spellings of a device's UUID are written the usual way, in the row key too.
+
+    Where rows then share a key, the last written stays; among rows without record order, which
+    are older, the one with the greatest original key. Ids that are no UUID stay as they are, and
+    so do rows whose key has no second. Repairing the result again changes nothing.
+    """
+    usual = F.lower(F.trim("deviceId"))
+    second = F.substring_index("rowkey", "_", -1)
+    respelt = F.coalesce(usual.rlike(UUID_TEXT) & (usual != F.col("deviceId")) & rowkey_second(F.col("rowkey")).isNotNull(), F.lit(False))
+    rows = rows.withColumns({
+        "_was": F.col("rowkey"),
+        "rowkey": F.when(respelt, F.concat(usual, F.lit("_"), second)).otherwise(F.col("rowkey")),
+        "deviceId": F.when(respelt, usual).otherwise(F.col("deviceId")),
+        _SOURCE: F.col(order[0]).isNotNull().cast("int"),
+    })
+    return latest_per_key(rows, ["rowkey"], [_SOURCE, *order, "_was"]).select(*STORED_COLUMNS, *order)
+
+
 def apply_writes(base: DataFrame | None, writes: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
     """The stored rows after ``writes`` are upserted into ``base``, see :func:`latest_writes`."""
     return latest_writes(base, writes, order).select(*STORED_COLUMNS)
