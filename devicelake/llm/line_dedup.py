@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicelake.llm.tables import DOCUMENT, attach, computed, text_key
+from devicelake.llm.tables import DOCUMENT, attach, computed, ranked, text_key
 from devicelake.llm.words import mixed, text_slices, word_hashes
 from devicelake.session import new_run_dir, ship_package
 
 LINE = ["hash", "check"]
 POSITION = [*DOCUMENT, "line"]
-VARIANTS = "hash long, check long, doc_id long, text_key long, line int, key long, side int"
+VARIANTS = "place long, key long, side byte"
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,21 +63,18 @@ def neighbourhood(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     without = ahead[:n] + (moved[n - 1] - moved[:n])
     gap = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
     keys = np.concatenate((mixed(without + gap), mixed(without), mixed(ahead[n:])))
-    return keys.view(np.int64), np.repeat(np.array([0, 1, 2], dtype=np.int32), [n, n, 1])
+    return keys.view(np.int64), np.repeat(np.array([0, 1, 2], dtype=np.int8), [n, n, 1])
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        row = 0
-        for _, raw, starts in text_slices(batch.column(5)):
+        for row, raw, starts in text_slices(batch.column(1)):
             words, first = word_hashes(raw, starts)
             made = [neighbourhood(words[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
             rows = np.repeat(np.arange(row, row + len(made)), [len(k) for k, _ in made])
-            known = pa.RecordBatch.from_arrays(batch.columns[:5], names=[*LINE, *POSITION]).take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
-                [*known.columns, pa.array(np.concatenate([k for k, _ in made])), pa.array(np.concatenate([s for _, s in made]))],
-                names=[*LINE, *POSITION, "key", "side"])
-            row += len(made)
+                [batch.column(0).take(pa.array(rows)), pa.array(np.concatenate([k for k, _ in made])), pa.array(np.concatenate([s for _, s in made]))],
+                names=["place", "key", "side"])
 
 
 def one_word_apart(a: list[str], b: list[str]) -> bool:
@@ -135,20 +132,20 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
         F.transform("wanted", lambda x: F.struct(x["hash"].alias("hash"), x["check"].alias("check"), x["line"].alias("line"),
                                                  F.get("parts", x["line"]).alias("value")))).alias("x"))
     held = held.select("x.hash", "x.check", *DOCUMENT, "x.line", "x.value").dropDuplicates(LINE)
-    held.write.parquet(f"{work}/held")
-    held = spark.read.parquet(f"{work}/held")
+    # From here on a line is known by its place among all of them, which also tells which comes first.
+    order = [F.col("doc_id").asc_nulls_first(), F.col("text_key").asc_nulls_first(), F.col("line").asc()]
+    held = ranked(held, order, f"{work}/held").withColumnRenamed("rank", "place")
 
-    held.mapInArrow(_variants, VARIANTS).write.parquet(f"{work}/variants")
-    variants = spark.read.parquet(f"{work}/variants").withColumn("at", F.struct(*POSITION))
-    least = variants.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), *[F.min(F.when(F.col("side") == k, F.col("at"))).alias(f"_{k}") for k in range(3)])
+    held.select("place", "value").mapInArrow(_variants, VARIANTS).write.parquet(f"{work}/variants")
+    variants = spark.read.parquet(f"{work}/variants")
+    least = variants.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), *[F.min(F.when(F.col("side") == k, F.col("place"))).alias(f"_{k}") for k in range(3)])
     met = F.when(F.col("side") == 0, F.col("_0")).when(F.col("side") == 1, F.col("_2")).otherwise(F.col("_1"))
-    near = variants.join(least.filter("_n > 1"), "key").withColumn("met", met).filter("met < at")
-    near = near.groupBy(*LINE).agg(F.min("met").alias("met")).select(*LINE, "met.*")
+    near = variants.join(least.filter("_n > 1"), "key").withColumn("met", met).filter("met < place")
+    near = near.groupBy("place").agg(F.min("met").alias("met"))
     # Only now the words themselves are compared.
-    pairs = near.join(held.select(*LINE, F.col("value").alias("a")), LINE)
-    pairs = attach(pairs, held.select(*POSITION, F.col("value").alias("b")), POSITION).select(
-        *LINE, line_words(F.col("a")).alias("a"), line_words(F.col("b")).alias("b"))
-    near = pairs.mapInArrow(_confirm, "hash long, check long").withColumn("near", F.lit(True))
+    pairs = near.join(held.select("place", *LINE, F.col("value").alias("a")), "place").join(held.select(F.col("place").alias("met"), F.col("value").alias("b")), "met")
+    near = pairs.select(*LINE, line_words(F.col("a")).alias("a"), line_words(F.col("b")).alias("b")) \
+        .mapInArrow(_confirm, "hash long, check long").withColumn("near", F.lit(True))
 
     state = first.select(*LINE, F.struct(*POSITION).alias("first")).join(near, LINE, "left")
     again = lines.join(state, LINE).filter(F.col("near") | (F.struct(*POSITION) != F.col("first")))

@@ -79,11 +79,12 @@ class WordKernel:
         """Rows of kernel values for words of at most ``PIECE_CHARS`` characters."""
         out = np.zeros((len(words), self.table.shape[1]), dtype=np.float32)
         lengths = np.array([len(w) for w in words], dtype=np.int64)
+        step = max(64, 100_000 // self.table.shape[1])
         for n in range(3, PIECE_CHARS + 1):
             alike = np.flatnonzero(lengths == n)
             places, weights = _subsequences(n)
-            for a in range(0, len(alike), 2048):
-                chosen = alike[a : a + 2048]
+            for a in range(0, len(alike), step):
+                chosen = alike[a : a + step]
                 rows = self.rows[self._codes(self._ids([words[k] for k in chosen], n), places)]
                 word, which = np.nonzero(rows >= 0)
                 if len(word):
@@ -162,7 +163,7 @@ def _landmarks(found: Sentences, toxic: np.ndarray) -> list[str]:
     telling = (rates[1] - rates[0]) / np.sqrt(both * (1 - both) + 1 / len(toxic))
     chosen: list[str] = []
     for order, upto in ((np.argsort(-telling, kind="stable"), LANDMARKS * 2 // 3), (np.argsort(-rates[0], kind="stable"), LANDMARKS)):
-        tried = [found.words[k] for k in order[:1000] if 3 <= len(found.words[k]) <= LANDMARK_CHARS]
+        tried = [found.words[k] for k in order[:400] if 3 <= len(found.words[k]) <= LANDMARK_CHARS]
         tried = chosen + [w for w in dict.fromkeys(tried) if w not in chosen]
         if not tried:
             return []
