@@ -123,9 +123,11 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
     first = first.select(*LINE, "first.*").checkpoint()
 
     # Lines that share a half with another line, each with its words at its first place.
-    halves = first.select(*LINE, *POSITION, F.explode("halves").alias("half"))
+    longer = first.filter("halves is not null")
+    halves = longer.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("_a"), F.max("hash").alias("_b")).filter("_a < _b").select("half")
-    wanted = halves.join(shared, "half", "left_semi").select(*LINE, *POSITION).distinct()
+    wanted = halves.join(shared, "half", "left_semi").select("hash").distinct()
+    wanted = longer.select(*LINE, *POSITION).join(wanted, "hash", "left_semi")
     by_doc = wanted.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*LINE, "line")).alias("wanted"))
     held = attach(texts, by_doc, DOCUMENT).filter("wanted is not null")
     held = computed(held, parts=F.split("text", "\n")).select(*DOCUMENT, F.explode(

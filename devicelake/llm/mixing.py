@@ -8,7 +8,8 @@ only sums over all documents, so nothing but a few numbers for each domain leave
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import warnings
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,55 +111,63 @@ def posteriors(documents: DataFrame, classifier: Classifier, folder: str) -> Dat
     return documents.sparkSession.read.schema(POSTERIORS).parquet(folder)
 
 
-def _rates(p: np.ndarray, pull: np.ndarray) -> np.ndarray:
-    """Rates after steps from 1 that sum up to ``pull``, projected to zero or more."""
-    return np.maximum(0.0, 1.0 - p @ pull)
+def _rates(p: np.ndarray, steps: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's rate after all steps from 1, projected to zero or more after each, and the
+    place ahead of it, carried on by momentum, from which the next step starts."""
+    rates = ahead = np.ones(len(p))
+    for k, step in enumerate(steps):
+        new = np.maximum(0.0, ahead - p @ step)
+        rates, ahead = new, new + k / (k + 3) * (new - rates)
+    return rates, ahead
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def solve(rows: DataFrame, weights: np.ndarray, accuracy: float = 1e-4) -> np.ndarray:
-    """Projected gradient descent on the squared distance between expected domain totals and
-    their targets; returns the sum of its steps, a number for each domain, which gives
-    every document its rate.
+def solve(rows: DataFrame, weights: np.ndarray, accuracy: float = 1e-3) -> tuple[list[np.ndarray], np.ndarray]:
+    """Projected gradient descent on the squared distance between expected domain totals and their
+    targets. Returns its steps, and the remaining distances as shares of the greatest target.
 
-    The gradient of a document's rate is a mix of its domains' distances, so steps are taken on
-    those and each document is projected afterwards. Steps are scaled by the curvature over
-    documents whose rate isn't zero, and halved where they don't come closer. The domain with the
-    greatest weight keeps its words, which sets the targets of the others. The descent ends at the
-    asked accuracy, or where no step helps since the targets can't be met."""
+    The gradient of a document's rate is a mix of its domains' distances, so a step is one number for
+    each domain. Every pass sends the short list of steps to the tasks, where each document
+    replays them and is projected after each. Distances are measured relative to the domain's words,
+    which makes small domains converge as fast as large ones; the step length is the inverse of the
+    greatest curvature, and momentum keeps the passes few. The domain with the greatest weight
+    keeps its words, which sets the targets of the others. The descent ends at the asked accuracy,
+    or where ten steps no longer help since the targets can't be met."""
     d = len(weights)
 
-    def totals(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def totals(steps: list[np.ndarray]) -> np.ndarray:
+        """Domain totals at the rates, those at the place ahead, and the curvature."""
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(d + d * d)
+            total = np.zeros((d + 2, d))
             for batch in batches:
                 p, n = _matrix(batch.column(1), d), batch.column(0).to_numpy()
-                rates = _rates(p, pull)
-                total += np.concatenate(((rates * n) @ p, ((p * (n * (rates > 0))[:, None]).T @ p).ravel()))
-            yield pa.RecordBatch.from_pydict({f"s{k}": [x] for k, x in enumerate(total)})
+                total += np.vstack([*_rates(p, steps), p.T]) * n @ p
+            yield pa.RecordBatch.from_pydict({f"s{k}": [x] for k, x in enumerate(total.ravel())})
 
-        parts = rows.select("n_words", "posteriors").mapInArrow(run, ", ".join(f"s{k} double" for k in range(d + d * d)))
-        found = np.array([x or 0.0 for x in parts.agg(*[F.sum(c) for c in parts.columns]).first()])
-        return found[:d], found[d:].reshape(d, d)
+        parts = rows.select("n_words", "posteriors").mapInArrow(run, ", ".join(f"s{k} double" for k in range(d * d + 2 * d)))
+        return np.array([x or 0.0 for x in parts.agg(*[F.sum(c) for c in parts.columns]).first()]).reshape(d + 2, d)
 
-    pull, step = np.zeros(d), 1.0
-    now, curve = totals(pull)
+    steps: list[np.ndarray] = []
+    now, ahead, *curve = totals(steps)
     lead = int(np.argmax(weights))
     if not now[lead]:
-        return pull
+        return steps, np.zeros(d)
     size = now[lead]
     target = np.where(now > 0, weights / weights[lead] * size, 0.0)
-    while np.abs(now - target).max() > accuracy * size and step > 0.01:
-        ahead = pull + step * np.linalg.pinv(curve, rcond=1e-9, hermitian=True) @ (now - target)
-        then, bend = totals(ahead)
-        if np.sum((then - target) ** 2) < np.sum((now - target) ** 2) * (1 - 1e-3):
-            pull, now, curve, step = ahead, then, bend, 1.0
-        else:
-            step /= 2
-    return pull
+    scale = np.where(now > 0, now, 1.0)
+    length = 1 / np.linalg.eigvalsh(np.array(curve) / np.sqrt(np.outer(scale, scale))).max()
+    left = [np.abs(now - target).max()]
+    best = now
+    while min(left) > accuracy * size and (len(left) <= 10 or min(left[-10:]) < 0.95 * min(left[:-10])):
+        steps.append(length * (ahead - target) / scale)
+        now, ahead, *_ = totals(steps)
+        left.append(np.abs(now - target).max())
+        best = now if left[-1] == min(left) else best
+    return steps[: int(np.argmin(left))], (best - target) / size
 
 
 def mixing_rates(documents: DataFrame, labels: DataFrame, weights: Mapping[str, float]) -> DataFrame:
@@ -168,7 +177,8 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, weights: Mapping[str,
     ``weights`` gives each domain's share of words; a domain without one should vanish. A
     document at rate 0.3 belongs into the mix with probability 0.3, one at 2 twice. Without
     labels there are no domains and every rate is 1. A null or empty text has no words and the
-    prior probabilities. Each row is treated by itself; other columns are ignored.
+    prior probabilities. Each row is treated by itself; other columns are ignored. A warning tells
+    which domains have no documents, and which stay more than a hundredth off their targets.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -177,11 +187,15 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, weights: Mapping[str,
         return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), F.lit(None).cast("long").alias("n_words"),
                                 F.lit(None).cast("map<string,double>").alias("posteriors"), F.lit(1.0).alias("rate"))
     rows = posteriors(documents, classifier, new_run_dir(spark, "posteriors"))
-    pull = solve(rows, np.array([float(weights.get(d, 0.0)) for d in classifier.domains]))
+    steps, left = solve(rows, np.array([float(weights.get(d, 0.0)) for d in classifier.domains]))
+    missed = {d: "no documents" for d, w in weights.items() if w and d not in classifier.domains}
+    missed |= {d: f"{x:+.3f}" for d, x in zip(classifier.domains, left, strict=True) if abs(x) > 0.01}
+    if missed:
+        warnings.warn(f"mixing targets not met (distances as shares of the greatest): {missed}", stacklevel=2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rates = _rates(_matrix(batch.column(3), len(classifier.domains)), pull)
+            rates, _ = _rates(_matrix(batch.column(3), len(classifier.domains)), steps)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates)], names=["doc_id", "text_key", "n_words", "posteriors", "rate"])
 
     names = F.array(*[F.lit(d) for d in classifier.domains])
