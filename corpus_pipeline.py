@@ -19,7 +19,7 @@ from devicelake.llm.tables import text_key
 from devicelake.llm.token_records import record_digests, write_records
 from devicelake.session import new_run_dir
 
-KEY = ["_id", "_no_id", "_text"]
+KEY = ["id", "no_id", "text_key"]
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,22 +27,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return judged(docs, table(spark, folder, "labels")).filter("kept").select("row.*")
 
 
-def _keyed(rows: DataFrame, text: Column) -> DataFrame:
-    """``rows`` with columns that tell documents apart, also those without an id of their own."""
-    return rows.withColumns({"_id": F.coalesce("doc_id", F.lit(0)), "_no_id": F.col("doc_id").isNull(), "_text": text})
+def _keyed(rows: DataFrame, key: Column) -> DataFrame:
+    """Every row as ``row``, beside columns that tell documents apart, also those without an id of their own."""
+    return rows.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id"), key.alias("text_key"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the least id. Of rows with the
     same id and text, or the same text and no id, one stays."""
     kept = _keyed(near_duplicates(docs).filter("kept"), F.col("text_key")).select(*KEY)
-    return _keyed(docs, text_key(F.col("text"))).join(kept, KEY, "left_semi").dropDuplicates(KEY).drop(*KEY)
+    return _keyed(docs, text_key(F.col("text"))).join(kept, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
     leaks = _keyed(contamination(docs, table(spark, folder, "benchmark")).filter("n_hit > 0"), F.col("text_key")).select(*KEY)
-    return _keyed(docs, text_key(F.col("text"))).join(leaks, KEY, "left_anti").drop(*KEY)
+    return _keyed(docs, text_key(F.col("text"))).join(leaks, KEY, "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,10 +50,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     of the rest, drawn from a hash of id and text."""
     rates = _keyed(mixing_rates(docs, domain_labels(table(spark, folder, "labels")), DOMAIN_WEIGHTS), F.col("text_key"))
     draw = F.pmod(F.xxhash64(*KEY), F.lit(1 << 20)) / (1 << 20)
-    times = rates.groupBy(*KEY).agg(F.min("rate").alias("_rate")).select(*KEY, F.floor(F.col("_rate") + draw).cast("int").alias("_times"))
-    return _keyed(docs, text_key(F.col("text"))).join(times.filter("_times != 1"), KEY, "left").drop(*KEY) \
-        .withColumn("_times", F.coalesce("_times", F.lit(1))).filter("_times > 0") \
-        .withColumn("_times", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).drop("_times")
+    times = rates.groupBy(*KEY).agg(F.min("row.rate").alias("rate")).select(*KEY, F.floor(F.col("rate") + draw).cast("int").alias("times"))
+    found = _keyed(docs, text_key(F.col("text"))).join(times.filter("times != 1"), KEY, "left").withColumn("times", F.coalesce("times", F.lit(1)))
+    return found.filter("times > 0").select("row", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
