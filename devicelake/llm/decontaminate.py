@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicelake.llm.tables import attach, computed, text_key
-from devicelake.operators.joins import join_bounded
 from devicelake.session import new_run_dir
 
 # ASCII characters that are neither digits nor small letters separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# A table of distinct benchmark words is broadcast up to this many rows.
-BROADCAST_TERMS = 200_000
+# Tables made from the benchmark are broadcast if its texts together have at most so many bytes.
+BROADCAST_BYTES = 16 << 20
 # A proximity match looks up so many words of an item, if it has them; longer items more.
 NEAR_TERMS = 5
 
@@ -35,7 +34,7 @@ def word_list(text: Column) -> Column:
 def build_index(texts: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
     """Postings ``term, doc_id, text_key, pos`` of the given ``terms`` in ``texts``, stored in ``folder``."""
     words = texts.select("doc_id", "text_key", F.posexplode(word_list(F.col("text"))).alias("pos", "term"))
-    join_bounded(words, terms, ["term"], BROADCAST_TERMS).select("term", "doc_id", "text_key", "pos").write.parquet(folder)
+    words.join(terms, "term").select("term", "doc_id", "text_key", "pos").write.parquet(folder)
     return texts.sparkSession.read.parquet(folder)
 
 
@@ -80,39 +79,49 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     texts = documents.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), word_list(F.col("text")).alias("words"))
     items = items.filter(F.size("words") > 0).distinct().withColumn("item", F.xxhash64("item_id", "words"))
+    n_bytes = benchmark.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+
+    def small(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if n_bytes <= BROADCAST_BYTES else rows
+
     terms = items.select(F.explode("words").alias("term")).distinct()
-    postings = build_index(texts, terms, f"{work}/postings")
+    postings = build_index(texts, small(terms), f"{work}/postings")
 
     rare = rarest_terms(items, postings, window, lookups).checkpoint()
-    hits = join_bounded(postings, rare, ["term"], BROADCAST_TERMS).select(
+    hits = postings.join(small(rare), "term").select(
         "item", "doc_id", "text_key", "place", "exact", "near", (F.col("pos") - F.col("place")).alias("shift"))
     # A single pass gathers, per item and stretch of the document, which words stand at which shift.
     stretch = F.explode(F.array(F.floor(F.col("shift") / (2 * slack)) * 2, F.floor((F.col("shift") + slack) / (2 * slack)) * 2 + 1))
     aligned = hits.groupBy("item", "doc_id", "text_key", "shift").agg(
         F.collect_set(F.when(F.col("exact"), F.col("place"))).alias("places"), F.collect_set(F.when(F.col("near"), F.col("place"))).alias("near_places"))
     sizes = items.select("item", "item_id", "words", F.least(F.lit(window), F.size("words")).alias("w"))
-    exact = join_bounded(aligned, sizes, ["item"], BROADCAST_TERMS).filter(F.size("places") >= F.least(F.lit(lookups), "w"))
-    exact = exact.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("shift", "item_id", "words", "w")).alias("aligned"))
+    exact = aligned.join(small(sizes.select("item", "w")), "item").filter(F.size("places") >= F.least(F.lit(lookups), "w"))
+    # An item's words are held once for each document, however often it may be aligned there.
+    exact = exact.groupBy("doc_id", "text_key", "item").agg(F.collect_list("shift").alias("shifts")).join(small(sizes), "item")
+    exact = exact.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("shifts", "item_id", "words", "w")).alias("aligned"))
     wanted = rare.filter("near").groupBy("item").agg(F.count(F.lit(1)).alias("looked_up")).join(items.select("item", "item_id", F.size("words").alias("n")), "item")
     least = F.greatest(F.ceil(F.col("looked_up") * near_share), F.least(F.lit(3), F.ceil(F.col("n") * near_share)))
     near = aligned.filter(F.size("near_places") > 0).select("item", "doc_id", "text_key", "near_places", stretch.alias("cell")).groupBy("item", "doc_id", "text_key", "cell").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("near_places")))).alias("found"))
-    near = join_bounded(near, wanted.select("item", "item_id", least.alias("least")), ["item"], BROADCAST_TERMS).filter("found >= least")
+    near = near.join(small(wanted.select("item", "item_id", least.alias("least"))), "item").filter("found >= least")
     near = near.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("item_id")).alias("near_item_ids"))
 
     found = attach(attach(texts, exact, ["doc_id", "text_key"]), near, ["doc_id", "text_key"])
     found = computed(found, words=word_list(F.col("text"))).drop("text")
 
-    def occurrences(a: Column) -> Column:
+    def occurrences_at(a: Column, shift: Column) -> Column:
         """Positions of the document's words inside windows of the item at one alignment."""
         starts = F.filter(
-            F.sequence(F.greatest(F.lit(0), -a["shift"]), F.size(a["words"]) - a["w"]),
-            lambda s: F.slice("words", a["shift"] + s + 1, a["w"]) == F.slice(a["words"], s + 1, a["w"]),
+            F.sequence(F.greatest(F.lit(0), -shift), F.size(a["words"]) - a["w"]),
+            lambda s: F.slice("words", shift + s + 1, a["w"]) == F.slice(a["words"], s + 1, a["w"]),
         )
-        inside = a["shift"] + F.size(a["words"]) > 0
-        starts = F.when(inside & (-a["shift"] <= F.size(a["words"]) - a["w"]), starts).otherwise(F.array().cast("array<int>"))
-        return F.struct(a["item_id"].alias("item_id"),
-                        F.flatten(F.transform(starts, lambda s: F.sequence(a["shift"] + s, a["shift"] + s + a["w"] - 1))).alias("at"))
+        inside = (shift + F.size(a["words"]) > 0) & (-shift <= F.size(a["words"]) - a["w"])
+        starts = F.when(inside, starts).otherwise(F.array().cast("array<int>"))
+        return F.flatten(F.transform(starts, lambda s: F.sequence(shift + s, shift + s + a["w"] - 1)))
+
+    def occurrences(a: Column) -> Column:
+        at = F.flatten(F.transform(a["shifts"], lambda shift: occurrences_at(a, shift)))
+        return F.struct(a["item_id"].alias("item_id"), at.alias("at"))
 
     spans = F.filter(F.transform("aligned", occurrences), lambda x: F.size(x["at"]) > 0)
     found = computed(found, n_words=F.size("words").cast("long"), spans=F.when(F.col("aligned").isNotNull(), spans))

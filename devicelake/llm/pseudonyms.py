@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import hmac
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -28,12 +29,16 @@ LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 
 EMAIL = re.compile(r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", re.ASCII)
 # What the kinds below have in common; most texts have none of it and are not searched further.
-NUMBER = re.compile(r"[0-9+][0-9 ().,/-]{6}")
+NUMBER = re.compile(r"[0-9+(][0-9 ().,/-]{6}|[0-9]/[0-9]{1,2}/[0-9]{4}|[0-9A-Fa-f]:[0-9A-Fa-f]{0,4}:|[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", re.ASCII)
 # One alternative for each kind of value. Longer numbers, words and versions are not entered.
 NUMBERS = re.compile(
-    r"(?P<date>(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d-]))"
+    r"(?P<date>(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|(?<!/)\d{4}/\d{1,2}/\d{1,2}(?!/)|\d{1,2}/\d{1,2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d-]))"
     r"|(?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
-    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d))"
+    r"|(?P<address6>(?<![\w:.])(?:[0-9A-Fa-f]{1,4}:){2,7}(?:(?::[0-9A-Fa-f]{1,4}){1,5}|[0-9A-Fa-f]{1,4}|:)(?![\w:]))"
+    r"|(?P<account>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
+    r"|(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
+    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?<![\w+.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))",
     re.ASCII,
 )
@@ -81,19 +86,29 @@ def _refilled(shape: str, digits: str) -> str:
 
 
 def _email(key: bytes, text: str) -> str:
+    """The name before the @ permuted, alike for all ways to capitalise it."""
     name, _, host = text.partition("@")
-    return f"{_characters(key, 'email', name)}@{host}"
+    new = _characters(key, "email", name.lower())
+    return "".join(b.upper() if a.isupper() else b for a, b in zip(name, new, strict=True)) + "@" + host
 
 
 def _date(key: bytes, text: str) -> str | None:
-    form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
-    try:
-        day = datetime.datetime.strptime(text, form).date().toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    return datetime.date.fromordinal(FIRST_DAY + permuted(key, "date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)).strftime(form)
+    """Another day in the same notation. Where both readings are possible, the day stands before the month."""
+    mark = re.search(r"\D", text)[0]
+    parts = text.split(mark)
+    for order in ((0, 1, 2),) if len(parts[0]) == 4 else ((2, 1, 0), (2, 0, 1)):
+        try:
+            day = datetime.date(*[int(parts[k]) for k in order]).toordinal()
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day <= LAST_DAY:
+            return None
+        new = datetime.date.fromordinal(FIRST_DAY + permuted(key, "date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1))
+        width = 2 if all(len(p) > 1 for p in parts) else 1
+        for k, value in zip(order, (new.year, new.month, new.day), strict=True):
+            parts[k] = f"{value:0{width}}"
+        return mark.join(parts)
+    return None
 
 
 def _address(key: bytes, text: str) -> str | None:
@@ -103,8 +118,42 @@ def _address(key: bytes, text: str) -> str | None:
     return ".".join(map(str, permuted(key, "address", int.from_bytes(bytes(parts), "big"), 1 << 32).to_bytes(4, "big")))
 
 
+def _address6(key: bytes, text: str) -> str | None:
+    try:
+        value = int(ipaddress.IPv6Address(text))
+    except ValueError:
+        return None
+    return str(ipaddress.IPv6Address(permuted(key, "address6", value, 1 << 128)))
+
+
+def _account(key: bytes, text: str) -> str | None:
+    """An international bank account number of the same country, with valid check digits."""
+    plain = text.replace(" ", "")
+    if _remainder(plain[4:] + plain[:4]) != 1:
+        return None
+    body = _characters(key, "account" + plain[:2], plain[4:])
+    new = iter(f"{plain[:2]}{98 - _remainder(body + plain[:2] + '00'):02}{body}")
+    return "".join(c if c == " " else next(new) for c in text)
+
+
+def _remainder(account: str) -> int:
+    """Remainder of division by 97, with letters read as 10 to 35."""
+    return int("".join(str(int(c, 36)) for c in account)) % 97
+
+
+def _social(key: bytes, text: str) -> str | None:
+    """Social security numbers: areas 001 to 899 without 666, groups from 01, serials from 0001."""
+    area, group, serial = map(int, text.split("-"))
+    if not 0 < area < 900 or area == 666 or not group or not serial:
+        return None
+    value = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    value, serial = divmod(permuted(key, "social", value, 898 * 99 * 9999), 9999)
+    area, group = divmod(value, 99)
+    return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
+
+
 def _phone(key: bytes, text: str) -> str | None:
-    country = re.match(r"\+\d{1,3}", text)[0]
+    country = re.match(r"(?:\+\d{1,3})?", text)[0]
     digits = re.sub(r"\D", "", text[len(country) :])
     if not 7 <= len(digits) <= 14:
         return None
@@ -119,7 +168,8 @@ def _card(key: bytes, text: str) -> str | None:
     return _refilled(text, body + luhn_digit(body))
 
 
-KINDS: dict[str, Callable[[bytes, str], str | None]] = {"email": _email, "date": _date, "address": _address, "phone": _phone, "card": _card}
+KINDS: dict[str, Callable[[bytes, str], str | None]] = {
+    "email": _email, "date": _date, "address": _address, "address6": _address6, "account": _account, "social": _social, "phone": _phone, "card": _card}
 
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, dict[str, int]]:
@@ -148,9 +198,10 @@ def _replacement(kind: str, text: str, key: bytes) -> str | None:
 def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     """``doc_id, text`` with personal data replaced, and ``n_<kind>`` for each kind of value.
 
-    E-mail names, dates of 1900 to 2099, IPv4 addresses, international phone numbers and card
-    numbers with a valid check digit keep their format; values that fail validation stay as
-    they are. A null text stays null. Every row is treated by itself; other columns are
+    E-mail names, dates of 1900 to 2099, IP addresses, phone numbers (international, or of ten
+    digits in groups), social security numbers, and bank account (IBAN) and card numbers with valid
+    check digits keep their format; values that fail validation stay as they are. A null text
+    stays null, and texts of any length are searched whole. Every row is treated by itself; other columns are
     ignored. Whoever holds ``key`` can compute pseudonyms, so it belongs in a secret store.
     """
     ship_package(documents.sparkSession)

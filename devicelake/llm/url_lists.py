@@ -45,17 +45,23 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
 
 def judged_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
-    """``page_id, url, fetched_at, blocked, entry, reason`` for each distinct capture.
+    """``page_id, url, fetched_at, blocked, entry, reason`` for each row of ``captures``.
 
-    ``captures`` has ``page_id``, ``url`` and ``fetched_at``. Of several active entries the
-    longest is named. A capture without a usable URL or time matches no entry.
+    ``captures`` has ``page_id``, ``url`` and ``fetched_at``; other columns are ignored. Of several
+    active entries the longest is named. A capture without a usable URL or time matches no entry,
+    and with an empty list none does. Repeated captures are reported one by one.
+
+    Small lists are broadcast. With larger ones a domain above many captures, such as ``com``, is a
+    frequent key of the join, which adaptive execution divides among tasks.
     """
-    rows = captures.select("page_id", "url", "fetched_at")
+    # The number keeps repeated captures apart and spreads them over tasks.
+    capture = ["number", "page_id", "url", "fetched_at"]
+    rows = captures.select(F.monotonically_increasing_id().alias("number"), "page_id", "url", "fetched_at")
     keyed = computed(rows, keys=F.coalesce(lookup_keys(F.col("url")), F.array().cast("array<string>")))
-    keyed = keyed.select("page_id", "url", "fetched_at", F.explode_outer("keys").alias("key"))
+    keyed = keyed.select(*capture, F.explode_outer("keys").alias("key"))
     spans = validity_intervals(changes)
     active = (F.col("key") == F.col("entry")) & (F.col("fetched_at") >= F.col("since")) \
         & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
-    found = keyed.join(spans, active, "left").groupBy("page_id", "url", "fetched_at").agg(
+    found = keyed.join(spans, active, "left").groupBy(*capture).agg(
         F.max(F.when(F.col("entry").isNotNull(), F.struct(F.length("entry").alias("n"), "entry", "reason"))).alias("hit"))
     return found.select("page_id", "url", "fetched_at", F.col("hit").isNotNull().alias("blocked"), "hit.entry", "hit.reason")
