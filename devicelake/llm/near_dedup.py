@@ -14,9 +14,10 @@ How candidates become groups, without all pairs of a group:
    group of copies nearly all nodes have the same pivot, so this is linear.
 3. In bands that still hold nodes of different groups, every node is compared with a few heads
    of the band, which is linear as well, and unites nearly all that belong together. Only nodes
-   then left outside their band's largest group are compared with the rest of the band. Nodes
-   with the same pivot have kept how they differ from it, which gives their exact overlap on the
-   spot; others go through a 2-bit sketch of their signatures first.
+   then left outside their band's largest group are compared with the rest of the band, after each
+   node has met the pivot that is usual in its bands. Nodes with the same pivot have kept how they
+   differ from it, which gives their exact overlap on the spot; others go through a 2-bit sketch of
+   their signatures first.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -176,6 +177,24 @@ def _with_heads(placed: DataFrame) -> DataFrame:
     return _side(placed, "a", "band").join(_side(placed.join(heads, ["band", "node"]), "b", "band"), "band").filter("component_a != component_b")
 
 
+def _with_usual_pivots(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``placed`` with nodes compared anew with the pivot that most nodes of their bands have, unless that
+    is theirs already. One comparison for each node lets pairs of a band be told exactly."""
+    usual = placed.filter("pivot is not null").groupBy("band", "pivot").agg(F.count(F.lit(1)).alias("_c")).groupBy("band").agg(F.max(F.struct("_c", "pivot")).alias("u"))
+    known = placed.select("band", "node", F.col("pivot").alias("_own")).join(usual, "band")
+    best = known.groupBy("node", "_own", "u.pivot").agg(F.sum("u._c").alias("_c")).groupBy("node", "_own").agg(F.max(F.struct("_c", "pivot")).alias("u"))
+    anew = best.filter(~F.col("_own").eqNullSafe(F.col("u.pivot"))).select(F.col("node").alias("a"), F.col("u.pivot").alias("b"))
+    found = _at_pivot(_overlap(anew, sets)).select("node", F.struct("pivot", "n_pivot", "common", "differs").alias("_new"))
+    given = [F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) for c in ("pivot", "n_pivot", "common", "differs")]
+    return placed.join(found, "node", "left").select("band", "node", "component", "n", "sketch", *given)
+
+
+def _at_pivot(compared: DataFrame) -> DataFrame:
+    """What nodes ``a`` close to their pivot ``b`` carry of it."""
+    return compared.filter("differs is not null").select(
+        F.col("a").alias("node"), F.col("b").alias("pivot"), F.col("n_b").alias("n_pivot"), F.col("shared").alias("common"), "differs")
+
+
 def _with_outsiders(placed: DataFrame) -> DataFrame:
     """Every node outside the band's largest group beside the band's nodes of other groups. A large
     band is split into parts, which meet all of its outsiders in tasks of their own."""
@@ -246,14 +265,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     # 3. Nodes of different groups that still share a band: first against some heads of the band,
     # which unites nearly all that belong together, then those left outside against the rest.
-    at_pivot = tried.filter("differs is not null").select(F.col("a").alias("node"), F.col("b").alias("pivot"), F.col("n_b").alias("n_pivot"), F.col("shared").alias("common"), "differs")
-    details = nodes.select("node", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["node"]).join(needed, "node").join(at_pivot, "node", "left")
+    details = nodes.select("node", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["node"]).join(needed, "node").join(_at_pivot(tried), "node", "left")
     details = _kept(details, f"{work}/details")
     state = needed.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     for step, pairs_of in enumerate((_with_heads, _with_outsiders)):
         placed = members.select("band", "node").join(state, "node")
         open_bands = placed.groupBy("band").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).filter("_x < _y").select("band")
         placed = _kept(placed.join(open_bands, "band").join(details, "node"), f"{work}/open-{step}")
+        if pairs_of is _with_outsiders:
+            placed = _kept(_with_usual_pivots(placed, sets), f"{work}/usual")
         cross = _kept(_possible_links(pairs_of(placed), percent, most_different), f"{work}/cross-{step}")
         ends = ["component_a", "component_b"]
         more = _overlap(cross.filter("not sure"), sets).filter(linked).select(*ends).unionByName(cross.filter("sure").select(*ends))
