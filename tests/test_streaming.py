@@ -135,3 +135,31 @@ def test_declared_schema_and_triggers(spark, sf001):
     assert stream.isStreaming and stream.schema == tb.TOPIC_RECORD
     assert inspect.signature(live.start_iot_ingest).parameters["trigger"].default == "1 second"
     assert inspect.signature(live.start_device_state_ingest).parameters["trigger"].default == "30 seconds"
+
+
+def _as_folders(source: str, parts: int = 3) -> str:
+    """A copy of the topics in which each table is a folder of part files, as larger ones are written."""
+    folder = tempfile.mkdtemp(prefix="devicelake-parts-")
+    for name in ("topic_records", "envelope_records"):
+        table = pq.read_table(f"{source}/{name}.parquet")
+        os.makedirs(f"{folder}/{name}.parquet")
+        size = -(-table.num_rows // parts)
+        for k in range(parts):
+            pq.write_table(table.slice(k * size, size), f"{folder}/{name}.parquet/part-{k}.parquet")
+    return folder
+
+
+def _as_folders_without_files() -> str:
+    folder = tempfile.mkdtemp(prefix="devicelake-empty-")
+    for name in ("topic_records", "envelope_records"):
+        os.makedirs(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_message_rate_of_topic_in_part_files(spark, sf001):
+    rates = {tuple(r) for r in jobs.stream_message_rate_per_partition(spark, sf001).collect()}
+    assert rates and rates == {tuple(r) for r in jobs.stream_message_rate_per_partition(spark, _as_folders(sf001)).collect()}
+
+
+def test_message_rate_before_the_first_record(spark):
+    assert jobs.stream_message_rate_per_partition(spark, _as_folders_without_files()).count() == 0
