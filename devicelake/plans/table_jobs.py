@@ -25,14 +25,14 @@ from devicelake.session import new_run_dir, prepare
 from devicelake.sources import store as st
 from devicelake.sources import tables as tb
 from devicelake.sources.shared_table import SharedTable
-from devicelake.sources.topic import read_stream
+from devicelake.sources.topic import read_table_stream
 from devicelake.streaming import ingest as live
 
 ROW_WRITER = "iot-row-writer"
 
 
 def _streams(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
-    return [read_stream(spark, tables_dir, f"{name}.parquet") for name in ("topic_records", "envelope_records")]
+    return [read_table_stream(spark, tables_dir, name) for name in ("topic_records", "envelope_records")]
 
 
 def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def stream_publish_clean_topic(spark: SparkSession, tables_dir: str) -> DataFram
     live.start_clean_topic(*_streams(spark, tables_dir), live.message_files(f"{run}/messages"), f"{run}/checkpoint",
                            available_now=True, name=f"clean_{run[-12:]}").awaitTermination()
     schema = "source_topic string, source_partition int, source_offset long, key string, value string"
-    return spark.read.schema(schema).parquet(f"{run}/messages").select("source_topic", "source_partition", "source_offset", "key", "value")
+    return st.read_batches(spark, schema, f"{run}/messages").select("source_topic", "source_partition", "source_offset", "key", "value")
 
 
 def merge_device_id_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from devicelake.plans import jobs
+from devicelake.plans import jobs, table_jobs
 from devicelake.sources import store as st
 from devicelake.sources import tables as tb
 from devicelake.sources.topic import read_stream
@@ -163,3 +163,9 @@ def test_message_rate_of_topic_in_part_files(spark, sf001):
 
 def test_message_rate_before_the_first_record(spark):
     assert jobs.stream_message_rate_per_partition(spark, _as_folders_without_files()).count() == 0
+
+
+def test_clean_topic_of_topics_in_part_files(spark, sf001):
+    messages = {tuple(r) for r in table_jobs.stream_publish_clean_topic(spark, sf001).collect()}
+    assert messages and messages == {tuple(r) for r in table_jobs.stream_publish_clean_topic(spark, _as_folders(sf001)).collect()}
+    assert table_jobs.stream_publish_clean_topic(spark, _as_folders_without_files()).count() == 0
