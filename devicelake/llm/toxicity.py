@@ -264,11 +264,15 @@ def toxicity_model(documents: DataFrame, labels: DataFrame, sample: int = 4000,
     enough, of at most ``longest`` characters. ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1; null rows
     are ignored). Which documents are taken depends on a hash of id and text alone."""
     marked = labels.filter("toxic in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
-    texts = documents.filter(F.length("text") <= longest).join(marked, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic")
-    order = F.xxhash64("doc_id", "text")
-    halves = [texts.filter(F.col("toxic") == k).orderBy(order, "doc_id").limit(sample // 2) for k in (0, 1)]
-    rows = [r for half in halves for r in half.select(_joined_letters(F.col("text")).alias("text"), "toxic").collect()]
-    return fitted([r.text for r in rows], [r.toxic for r in rows])
+    order = F.xxhash64("doc_id", "text").alias("_order")
+    texts = documents.filter(F.length("text") <= longest)
+    # Texts stay where they are until the sample is known: only ids and hashes meet the labels.
+    narrow = texts.select("doc_id", order).join(marked, F.col("doc_id") == F.col("_id")).select("doc_id", "_order", "toxic")
+    chosen = [r for k in (0, 1) for r in narrow.filter(F.col("toxic") == k).orderBy("_order", "doc_id").limit(sample // 2).collect()]
+    wanted = documents.sparkSession.createDataFrame([tuple(r) for r in chosen], narrow.schema).select("doc_id", "_order").distinct()
+    held = texts.select("doc_id", order, "text").join(F.broadcast(wanted), ["doc_id", "_order"]).dropDuplicates(["doc_id", "_order"])
+    found = {(r.doc_id, r._order): r.text for r in held.select("doc_id", "_order", _joined_letters(F.col("text")).alias("text")).collect()}
+    return fitted([found[r.doc_id, r._order] for r in chosen], [r.toxic for r in chosen])
 
 
 def toxicity(documents: DataFrame, model: Model) -> DataFrame:

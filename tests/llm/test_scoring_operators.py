@@ -177,3 +177,19 @@ def test_odd_rows_of_sampling_and_search(spark, docs, items):
     for empty in (resampled(docs.limit(0), items), search(docs.limit(0), items), search(docs, items.limit(0))):
         assert empty.count() == 0
     assert resampled(docs, items.limit(0)).count() == docs.count()
+
+
+def test_training_sample_joins_no_texts_with_labels(spark, monkeypatch):
+    frame, joined = type(spark.range(1)), []
+    join = frame.join
+
+    def watched(left, right, *how):
+        joined.append((left.columns, right.columns))
+        return join(left, right, *how)
+
+    monkeypatch.setattr(frame, "join", watched)
+    # Made-up texts and labels, with a repeated row.
+    rows = [(k // 2 * 2 if k < 4 else k, "you idiot" if k % 4 < 2 else "a quiet day", int(k % 4 < 2)) for k in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    toxicity_model(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert joined and not [left for left, right in joined if "toxic" in right and "text" in left]
