@@ -93,7 +93,7 @@ def merge_device_id_spellings(spark: SparkSession, tables_dir: str) -> DataFrame
     prepare(spark)
     rows = latest_writes(tb.iot_rows(spark, tables_dir), accepted_writes(tb.topic_records(spark, tables_dir)), RECORD_ORDER)
     out = new_run_dir(spark, "respelt")
-    st.write_resolved(merged_spellings(rows), out)
+    st.write_resolved(merged_spellings(rows, by_day=True), out, by_day=True)
     return st.read_resolved(spark, out).select(*tb.STORED_COLUMNS)
 
 

@@ -94,3 +94,17 @@ def test_anomaly_scores(spark, sf001):
         if sd > 0:
             assert math.isclose(r["zscore"], (r["temperature"] - m) / sd, rel_tol=1e-6, abs_tol=1e-9)
             assert r["anomalous"] == (abs((r["temperature"] - m) / sd) > 3)
+
+
+def test_compaction_deals_rows_out_once(spark, sf001, monkeypatch):
+    sent, write = [], st.write_resolved
+
+    def watched(rows, path, **how):
+        sent.append((rows, how))
+        write(rows, path, **how)
+
+    monkeypatch.setattr(st, "write_resolved", watched)
+    jobs.compact_iot_store(spark, sf001)
+    (rows, how), = sent
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert how == {"by_day": True} and plan.count("Exchange") == 1 and "rangepartitioning" in plan
