@@ -119,15 +119,14 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
     lines.select(*POSITION, F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("check"),
                  F.when(F.size("words") >= least_words, _halves()).alias("halves")).write.parquet(f"{work}/lines")
     lines = spark.read.parquet(f"{work}/lines")
-    first = lines.groupBy(*LINE).agg(F.min(F.struct(*POSITION, "halves")).alias("first"))
-    first = first.select(*LINE, "first.*").checkpoint()
+    lines.groupBy(*LINE).agg(F.min(F.struct(*POSITION)).alias("first")).select(*LINE, "first.*").write.parquet(f"{work}/first")
+    first = spark.read.parquet(f"{work}/first")
 
     # Lines that share a half with another line, each with its words at its first place.
-    longer = first.filter("halves is not null")
-    halves = longer.select("hash", F.explode("halves").alias("half"))
+    halves = lines.filter("halves is not null").select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("_a"), F.max("hash").alias("_b")).filter("_a < _b").select("half")
     wanted = halves.join(shared, "half", "left_semi").select("hash").distinct()
-    wanted = longer.select(*LINE, *POSITION).join(wanted, "hash", "left_semi")
+    wanted = first.join(wanted, "hash", "left_semi")
     by_doc = wanted.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*LINE, "line")).alias("wanted"))
     held = attach(texts, by_doc, DOCUMENT).filter("wanted is not null")
     held = computed(held, parts=F.split("text", "\n")).select(*DOCUMENT, F.explode(
